@@ -123,19 +123,25 @@ def forecast_inputs(
     return attach_traffic_series(rows, outlook, "h0", "live")
 
 
-def _fold(seed: Column, n_steps: int, step: Callable[[Column, Column], Column]) -> Column:
-    """``[seed, s1, ..., s_n]`` with ``s_{i+1} = step(s_i, i)``, evaluated in order."""
+def _fold(seed: Column, xs: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """``[seed, s1, ..., s_n]`` with ``s_{k+1} = step(s_k, xs[k])``, evaluated in order.
+
+    The step reads each element of ``xs`` as the lambda's argument rather than
+    by index into an outer column, so the optimizer evaluates ``xs`` once per
+    row instead of inlining it into every step.
+    """
     return F.aggregate(
-        F.sequence(F.lit(0), F.lit(n_steps - 1)),
+        xs,
         F.array(seed.cast(T.DoubleType())),
-        lambda acc, i: F.concat(acc, F.array(step(F.element_at(acc, -1), i))),
+        lambda acc, x: F.concat(acc, F.array(step(F.element_at(acc, -1), x))),
     )
 
 
-def _feature(i: Column, name: str) -> Column:
-    if name == "traffic":
-        return F.get(F.col("traffic"), i)
-    return F.get(F.col("used"), i).getField(name)
+def _features(n: int = FORECAST_HOURS) -> Column:
+    """The first ``n`` hourly feature rows as one array of ``(traffic, w)`` structs."""
+    return F.slice(
+        F.arrays_zip(F.col("traffic").alias("traffic"), F.col("used").alias("w")), 1, n
+    )
 
 
 def live_forecast(inputs: DataFrame, betas=LIVE_BETAS, floor: float = AQI_FLOOR) -> DataFrame:
@@ -146,13 +152,14 @@ def live_forecast(inputs: DataFrame, betas=LIVE_BETAS, floor: float = AQI_FLOOR)
     """
     ok = inputs.filter(F.col("reason").isNull())
 
-    def step(prev, i):
+    def step(prev, x):
+        w = x.getField("w")
         return forecast_step(
             prev,
-            _feature(i, "traffic"),
-            _feature(i, "precip"),
-            _feature(i, "prob_prec"),
-            _feature(i, "wind"),
+            x.getField("traffic"),
+            w.getField("precip"),
+            w.getField("prob_prec"),
+            w.getField("wind"),
             betas,
             floor,
         )
@@ -162,7 +169,7 @@ def live_forecast(inputs: DataFrame, betas=LIVE_BETAS, floor: float = AQI_FLOOR)
         "id_location",
         "request_time",
         "h0",
-        _fold(F.col("seed"), FORECAST_HOURS, step).alias("predictions"),
+        _fold(F.col("seed"), _features(), step).alias("predictions"),
         F.concat(F.slice("traffic", 1, 1), F.col("traffic")).alias("exp_traffic"),
     )
 
@@ -176,16 +183,20 @@ def additive_forecast(inputs: DataFrame, betas=ADDITIVE_BETAS) -> DataFrame:
     b0, b1, b2 = betas
     ok = inputs.filter(F.col("reason").isNull())
 
-    def step(prev, i):
+    def step(prev, x):
+        w = x.getField("w")
         return (
             prev
-            + _feature(i, "traffic") * F.lit(b0)
-            + (_feature(i, "precip") + _feature(i, "prob_prec")) * F.lit(b1)
-            + _feature(i, "wind") * F.lit(b2)
+            + x.getField("traffic") * F.lit(b0)
+            + (w.getField("precip") + w.getField("prob_prec")) * F.lit(b1)
+            + w.getField("wind") * F.lit(b2)
         )
 
     return ok.select(
-        "request_id", "id_location", "h0", _fold(F.col("seed"), FORECAST_HOURS - 1, step).alias("predictions")
+        "request_id",
+        "id_location",
+        "h0",
+        _fold(F.col("seed"), _features(FORECAST_HOURS - 1), step).alias("predictions"),
     )
 
 
@@ -199,12 +210,15 @@ def weather_only_forecast(
     b1, b2 = betas
     ok = inputs.filter(F.col("weather_reason").isNull())
 
-    def step(prev, i):
-        raw = prev + (_feature(i, "prob_prec") * _feature(i, "precip")) * F.lit(b1) + _feature(i, "wind") * F.lit(b2)
+    def step(prev, w):
+        raw = prev + (w.getField("prob_prec") * w.getField("precip")) * F.lit(b1) + w.getField("wind") * F.lit(b2)
         return F.greatest(F.lit(floor), raw)
 
     return ok.select(
-        "request_id", "id_location", "h0", _fold(F.lit(seed), FORECAST_HOURS, step).alias("predictions")
+        "request_id",
+        "id_location",
+        "h0",
+        _fold(F.lit(seed), F.slice("used", 1, FORECAST_HOURS), step).alias("predictions"),
     )
 
 
