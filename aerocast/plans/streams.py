@@ -153,12 +153,10 @@ def stream_forecast(spark: SparkSession, root: str) -> DataFrame:
     return read_output(spark, sink, "predictions")
 
 
-def publish_job(spark, responses_path, sink, checkpoint, files_per_trigger=None):
+def publish_job(spark, responses_path, sink, checkpoint):
     """Responses stream -> output messages keyed by location, in an exactly-once file sink."""
     schema = spark.read.parquet(responses_path).schema
     reader = spark.readStream.schema(schema)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     messages = response_message(reader.parquet(responses_path))
     writer = messages.writeStream.format("parquet").option("path", sink)
     return run_to_end(writer, checkpoint, "publish")
