@@ -7,7 +7,7 @@ reject reasons and the recursive AQI series in plain SQL, independently of
 the DataFrame code.
 """
 
-FORECAST_BASE = r"""
+_BASE_TEMPLATE = r"""
 WITH RECURSIVE
 req AS (
   SELECT request_id, any_value(id_location) AS id_location, any_value(status) AS status,
@@ -95,7 +95,7 @@ tseries AS (
   FROM acc a CROSS JOIN generate_series(0, 96) AS s(pos)
   LEFT JOIN profile p
     ON p.hour = hour(a.h0 + s.pos * INTERVAL 1 HOUR)
-   AND p.day_type = CASE WHEN dayname(a.h0 + s.pos * INTERVAL 1 HOUR) IN ('Thursday', 'Sunday')
+   AND p.day_type = CASE WHEN dayname(a.h0 + s.pos * INTERVAL 1 HOUR) IN (@HOLIDAYS@)
                          THEN 'festivo' ELSE 'feriale' END
 ),
 feat AS (
@@ -113,9 +113,38 @@ series(request_id, step, aqi) AS (
                         + f.wind * CAST(-0.1 AS DOUBLE))
   FROM series s JOIN feat f ON f.request_id = s.request_id AND f.pos = s.step
   WHERE s.step < 97
+),
+wacc AS (
+  SELECT r.request_id, r.id_location, r.h0
+  FROM routed r JOIN w1 USING (request_id)
+  LEFT JOIN wbad USING (request_id) LEFT JOIN kstat USING (request_id)
+  WHERE r.route_reason IS NULL AND NOT coalesce(wbad.any_bad, false) AND NOT coalesce(kstat.used_bad, false)
+    AND coalesce(kstat.n_kept, 0) >= 97
+),
+wfeat AS (SELECT k.* FROM kept k WHERE k.pos < 97 AND k.request_id IN (SELECT request_id FROM wacc)),
+wseries(request_id, step, aqi) AS (
+  SELECT request_id, 0, CAST(50 AS DOUBLE) FROM wacc
+  UNION ALL
+  SELECT s.request_id, s.step + 1,
+         greatest(CAST(1 AS DOUBLE),
+                  s.aqi + (f.prob_prec * f.precip) * CAST(-0.1 AS DOUBLE) + f.wind * CAST(-0.5 AS DOUBLE))
+  FROM wseries s JOIN wfeat f ON f.request_id = s.request_id AND f.pos = s.step
+  WHERE s.step < 97
+),
+aseries(request_id, step, aqi) AS (
+  SELECT request_id, 0, CAST(seed AS DOUBLE) FROM acc
+  UNION ALL
+  SELECT s.request_id, s.step + 1,
+         s.aqi + f.traffic * CAST(1.0 AS DOUBLE) + (f.precip + f.prob_prec) * CAST(-0.1 AS DOUBLE)
+               + f.wind * CAST(-0.5 AS DOUBLE)
+  FROM aseries s JOIN feat f ON f.request_id = s.request_id AND f.pos = s.step
+  WHERE s.step < 96
 )
 """
 
+FORECAST_BASE = _BASE_TEMPLATE.replace("@HOLIDAYS@", "'Thursday', 'Sunday'")
+SUNDAY_BASE = _BASE_TEMPLATE.replace("@HOLIDAYS@", "'Sunday'")
+
 AQI_FORECAST = FORECAST_BASE + r"""
 SELECT s.request_id, CAST(s.step AS INTEGER) AS step,
        a.h0 + s.step * INTERVAL 1 HOUR AS valid_hour, s.aqi
@@ -175,3 +204,104 @@ FROM (
 )
 GROUP BY 1, 2
 """
+
+AQI_FORECAST_SUNDAY_HOLIDAY = SUNDAY_BASE + r"""
+SELECT s.request_id, CAST(s.step AS INTEGER) AS step,
+       a.h0 + s.step * INTERVAL 1 HOUR AS valid_hour, s.aqi
+FROM series s JOIN acc a USING (request_id)
+"""
+
+AQI_FORECAST_ADDITIVE = FORECAST_BASE + r"""
+SELECT request_id, CAST(step AS INTEGER) AS step, aqi FROM aseries
+"""
+
+AQI_FORECAST_WEATHER_ONLY = FORECAST_BASE + r"""
+SELECT request_id, CAST(step AS INTEGER) AS step, aqi FROM wseries
+"""
+
+AQI_FORECAST_JOB = FORECAST_BASE + r"""
+SELECT a.request_id, a.id_location, a.request_time,
+       (SELECT list(s.aqi ORDER BY s.step) FROM series s WHERE s.request_id = a.request_id) AS predictions,
+       (SELECT list(e.traffic ORDER BY e.k) FROM (
+          SELECT 0 AS k, traffic FROM tseries t WHERE t.request_id = a.request_id AND t.pos = 0
+          UNION ALL SELECT pos + 1, traffic FROM tseries t WHERE t.request_id = a.request_id) e) AS exp_traffic
+FROM acc a
+"""
+
+HOUR_SPINE = FORECAST_BASE + r"""
+SELECT r.request_id, CAST(s.pos AS INTEGER) AS pos, r.h0 + s.pos * INTERVAL 1 HOUR AS hour_ts,
+       dayname(r.h0 + s.pos * INTERVAL 1 HOUR) AS day_of_week,
+       CAST(hour(r.h0 + s.pos * INTERVAL 1 HOUR) AS INTEGER) AS hour
+FROM routed r CROSS JOIN generate_series(0, 96) AS s(pos)
+WHERE r.route_reason IS NULL
+"""
+
+TRAFFIC_PROFILE_JOIN = FORECAST_BASE + r"""
+SELECT x.request_id, x.pos, x.hour_ts, x.day_type, p.level
+FROM (
+  SELECT r.request_id, CAST(s.pos AS INTEGER) AS pos, r.h0 + s.pos * INTERVAL 1 HOUR AS hour_ts,
+         CASE WHEN dayname(r.h0 + s.pos * INTERVAL 1 HOUR) IN ('Thursday', 'Sunday') THEN 'festivo'
+              ELSE 'feriale' END AS day_type,
+         hour(r.h0 + s.pos * INTERVAL 1 HOUR) AS hr
+  FROM routed r CROSS JOIN generate_series(0, 96) AS s(pos)
+  WHERE r.route_reason IS NULL
+) x LEFT JOIN profile p ON p.day_type = x.day_type AND p.hour = x.hr
+"""
+
+_OUTLOOK = r"""
+outlook AS (
+  SELECT x.request_id, CAST(x.pos AS INTEGER) AS pos, x.hour_ts,
+         CASE WHEN x.pos = 0 THEN (t1.request_data.freeFlowSpeed - t1.request_data.currentSpeed)
+                                  / t1.request_data.freeFlowSpeed ELSE p.level END AS traffic
+  FROM (
+    SELECT r.request_id, s.pos, r.h0 + s.pos * INTERVAL 1 HOUR AS hour_ts,
+           CASE WHEN dayname(r.h0 + s.pos * INTERVAL 1 HOUR) IN ('Thursday', 'Sunday') THEN 'festivo'
+                ELSE 'feriale' END AS day_type,
+           hour(r.h0 + s.pos * INTERVAL 1 HOUR) AS hr
+    FROM routed r CROSS JOIN generate_series(0, 96) AS s(pos)
+    WHERE r.route_reason IS NULL
+  ) x
+  JOIN t1 USING (request_id)
+  LEFT JOIN profile p ON p.day_type = x.day_type AND p.hour = x.hr
+  WHERE t1.request_data.currentSpeed IS NOT NULL AND t1.request_data.freeFlowSpeed IS NOT NULL
+    AND t1.request_data.freeFlowSpeed <> 0
+)
+"""
+
+TRAFFIC_OUTLOOK = FORECAST_BASE.rstrip() + "," + _OUTLOOK + "SELECT * FROM outlook"
+
+HORIZON_FILTER = FORECAST_BASE + r"""
+SELECT request_id, CAST(pos AS INTEGER) AS pos, hour_ts, precip, prob_prec, wind FROM kept
+"""
+
+FEATURE_ALIGN_POSITIONAL = FORECAST_BASE + r"""
+SELECT k.request_id, CAST(k.pos AS INTEGER) AS pos, a.h0 + k.pos * INTERVAL 1 HOUR AS hour_ts,
+       k.hour_ts AS weather_hour_ts, t.traffic, k.precip, k.prob_prec, k.wind
+FROM kept k JOIN acc a USING (request_id) JOIN tseries t USING (request_id, pos)
+WHERE k.pos < 97
+"""
+
+FEATURE_ALIGN_DATETIME = FORECAST_BASE.rstrip() + "," + _OUTLOOK + r"""
+SELECT o.request_id, o.hour_ts, o.traffic, k.precip, k.prob_prec, k.wind
+FROM outlook o JOIN kept k ON k.request_id = o.request_id AND k.hour_ts = o.hour_ts
+"""
+
+LIVE_VS_PROFILE_DEVIATION = FORECAST_BASE.rstrip() + "," + _OUTLOOK + r"""
+SELECT r.id_location, count(*) AS requests, avg(o.traffic - p.level) AS mean_deviation,
+       avg(abs(o.traffic - p.level)) AS mean_abs_deviation, max(abs(o.traffic - p.level)) AS max_abs_deviation
+FROM outlook o JOIN routed r USING (request_id)
+LEFT JOIN profile p
+  ON p.hour = hour(r.h0)
+ AND p.day_type = CASE WHEN dayname(r.h0) IN ('Thursday', 'Sunday') THEN 'festivo' ELSE 'feriale' END
+WHERE o.pos = 0
+GROUP BY 1
+"""
+
+FORECAST_NEST = FORECAST_BASE + r"""
+SELECT w.request_id, CAST(coalesce(k.n, 0) AS INTEGER) AS n_hours, coalesce(k.forecasts, []) AS forecasts
+FROM w1 w LEFT JOIN (
+  SELECT request_id, count(*) AS n,
+         list(struct_pack(datetime := strftime(hour_ts, '%Y-%m-%d:%H'), precipitazioni := precip,
+                          prob_prec := prob_prec, wind := wind) ORDER BY pos) AS forecasts
+  FROM kept GROUP BY 1) k USING (request_id)
+"""

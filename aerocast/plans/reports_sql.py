@@ -2,6 +2,7 @@
 
 from aerocast.plans.forecasting_sql import (
     BAND_HOURS_BY_LOCATION,
+    FORECAST_BASE,
     DAILY_FORECAST_OUTLOOK,
     FLOOR_HIT_REQUESTS,
     PEAK_AQI_PER_REQUEST,
@@ -31,7 +32,28 @@ SELECT pred_id, CAST(step AS INTEGER) AS step,
 FROM p
 """
 
+FORECAST_REPORT = FORECAST_BASE + r"""
+SELECT s.request_id, CAST(s.step AS INTEGER) AS step, d.localita AS city,
+       format('{}.00 {}/{}/{}', (hour(a.request_ts) + s.step + 2) % 24, day(a.request_ts) + (hour(a.request_ts) + s.step + 2) // 24,
+              month(a.request_ts), year(a.request_ts)) AS label,
+       a.h0 + (s.step + 2) * INTERVAL 1 HOUR AS valid_ts,
+       CAST(trunc(s.aqi) AS INTEGER) AS aqi_int,
+       CAST(CASE WHEN s.aqi > 200 THEN 5 WHEN s.aqi > 150 THEN 4 WHEN s.aqi > 100 THEN 3
+            WHEN s.aqi > 70 THEN 2 WHEN s.aqi > 50 THEN 1 ELSE 0 END AS INTEGER) AS band,
+       CASE WHEN s.aqi > 200 THEN 'rgb(222, 74, 135)' WHEN s.aqi > 150 THEN 'rgb(239, 89, 76)'
+            WHEN s.aqi > 100 THEN 'rgb(229, 137, 61)' WHEN s.aqi > 70 THEN 'rgb(231, 215, 68)'
+            WHEN s.aqi > 50 THEN 'rgb(101, 207, 15)' ELSE 'rgb(51, 164, 251)' END AS colour,
+       e.traffic AS exp_traffic
+FROM series s JOIN acc a USING (request_id)
+JOIN (SELECT request_id, 0 AS k, traffic FROM tseries WHERE pos = 0
+      UNION ALL SELECT request_id, pos + 1, traffic FROM tseries) e ON e.request_id = s.request_id AND e.k = s.step
+LEFT JOIN (SELECT id_location, trim(localita) AS localita FROM
+             (SELECT *, row_number() OVER (PARTITION BY id_location ORDER BY line_no DESC) AS rn FROM locations)
+           WHERE rn = 1) d ON d.id_location = a.id_location
+"""
+
 __all__ = [
+    "FORECAST_REPORT",
     "AQI_BAND",
     "BAND_HOURS_BY_LOCATION",
     "DAILY_FORECAST_OUTLOOK",

@@ -1,26 +1,32 @@
-"""Spark jobs against reference SQL run by DuckDB over the same tables."""
+"""Spark jobs against reference SQL run by DuckDB over the same tables.
+
+Every constant ``NAME`` in a plan module's ``*_sql`` companion is the
+reference for the job ``name`` of that module.
+"""
+
+import importlib
 
 import pytest
 
-from aerocast.plans import forecasting, forecasting_sql, reports, reports_sql
 from tests.compare import assert_same_rows
 from tests.conftest import duck
 
-CASES = [
-    (forecasting.aqi_forecast, forecasting_sql.AQI_FORECAST),
-    (forecasting.forecast_rejects, forecasting_sql.FORECAST_REJECTS),
-    (forecasting.expected_traffic, forecasting_sql.EXPECTED_TRAFFIC),
-    (reports.band_hours_by_location, forecasting_sql.BAND_HOURS_BY_LOCATION),
-    (reports.peak_aqi_per_request, forecasting_sql.PEAK_AQI_PER_REQUEST),
-    (reports.floor_hit_requests, forecasting_sql.FLOOR_HIT_REQUESTS),
-    (reports.daily_forecast_outlook, forecasting_sql.DAILY_FORECAST_OUTLOOK),
-    (reports.aqi_band, reports_sql.AQI_BAND),
-    (reports.display_time, reports_sql.DISPLAY_TIME),
-]
+MODULES = ["forecasting", "reports", "ingest", "serving", "observations", "fetch_health", "storage", "streams"]
+
+
+def cases():
+    out = []
+    for name in MODULES:
+        plans = importlib.import_module(f"aerocast.plans.{name}")
+        sql = importlib.import_module(f"aerocast.plans.{name}_sql")
+        for const in sorted(dir(sql)):
+            if const.isupper() and not const.startswith("_") and hasattr(plans, const.lower()):
+                out.append(pytest.param(getattr(plans, const.lower()), getattr(sql, const), id=f"{name}.{const.lower()}"))
+    return out
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("job,sql", cases())
 def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
     root = str(data_root / folder)
     actual = job(spark, root).toPandas()
@@ -29,6 +35,8 @@ def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
 
 
 def test_forecast_is_bit_exact_with_the_recursive_sql(spark, data_root):
+    from aerocast.plans import forecasting, forecasting_sql
+
     root = str(data_root / "sf0.01")
     actual = forecasting.aqi_forecast(spark, root).toPandas().sort_values(["request_id", "step"])
     expected = duck(root).execute(forecasting_sql.AQI_FORECAST).df().sort_values(["request_id", "step"])
