@@ -33,9 +33,9 @@ from aerocast.operators.documents import first_documents
 from aerocast.operators.traffic import attach_traffic_series, profile_cells, weekly_outlook
 from aerocast.operators.weather import (
     FORECAST_HOURS,
-    bulletin_hours,
-    bulletin_is_bad,
+    compact_bulletin,
     horizon_hours,
+    missing_used_weather,
 )
 
 # Reject reasons, in the order they are tested.
@@ -62,27 +62,27 @@ def forecast_inputs(
 
     ``clean`` is the output of ``clean_requests``.  Columns added: the three
     first-document ids, ``seed``, ``h0``, ``traffic`` (97 levels), ``hours``
-    (all bulletin hours), ``used`` (the first 97 horizon hours, bulletin
+    (all bulletin hours, compact), ``used`` (the first 97 horizon hours, bulletin
     order), ``n_kept``, ``reason`` (first failing check of the live model) and
     ``weather_reason`` (the same checks restricted to the bulletin).
     """
-    traffic = first_documents(traffic_docs).select(
-        "request_id",
-        F.col("doc_id").alias("traffic_doc_id"),
-        F.col("request_data.currentSpeed").alias("current_speed"),
-        F.col("request_data.freeFlowSpeed").alias("free_flow_speed"),
-    )
-    air = first_documents(air_docs).select(
-        "request_id",
-        F.col("doc_id").alias("air_doc_id"),
-        F.coalesce(F.size("data"), F.lit(0)).alias("n_readings"),
-        F.get(F.col("data"), 0).getField("aqi").alias("seed"),
-    )
-    weather = first_documents(weather_docs).select(
-        "request_id",
-        F.col("doc_id").alias("weather_doc_id"),
-        bulletin_hours("localita").alias("hours"),
-    )
+    # Each feed is reduced to what the forecast reads before the first-document
+    # shuffle, so only compact rows cross the network.
+    keys = ["request_id", "doc_id", "landed_at"]
+    traffic = first_documents(
+        traffic_docs.select(
+            *keys,
+            F.col("request_data.currentSpeed").alias("current_speed"),
+            F.col("request_data.freeFlowSpeed").alias("free_flow_speed"),
+        )
+    ).select("request_id", F.col("doc_id").alias("traffic_doc_id"), "current_speed", "free_flow_speed")
+    aqis = F.col("data.aqi")
+    air = first_documents(
+        air_docs.select(*keys, F.coalesce(F.size(aqis), F.lit(0)).alias("n_readings"), F.get(aqis, 0).alias("seed"))
+    ).select("request_id", F.col("doc_id").alias("air_doc_id"), "n_readings", "seed")
+    weather = first_documents(
+        weather_docs.select(*keys, compact_bulletin("localita").alias("hours"))
+    ).select("request_id", F.col("doc_id").alias("weather_doc_id"), "hours")
     rows = (
         clean.join(traffic, "request_id", "left")
         .join(air, "request_id", "left")
@@ -100,7 +100,8 @@ def forecast_inputs(
     )
     missing_seed = (F.col("n_readings") == 0) | F.col("seed").isNull()
     zero_free_flow = F.col("free_flow_speed") == 0
-    weather_bad = F.coalesce(bulletin_is_bad(F.col("hours"), F.col("used")), F.lit(False))
+    bad_hour = F.exists("hours", lambda h: ~h.getField("ok"))
+    weather_bad = F.coalesce(bad_hour | missing_used_weather(F.col("used")), F.lit(False))
     bad_feature = F.col("current_speed").isNull() | F.col("free_flow_speed").isNull() | weather_bad
     short_horizon = F.col("n_kept") < FORECAST_HOURS
 

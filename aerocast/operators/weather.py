@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerocast.functions.text import parse_point_decimal
-from aerocast.functions.time import add_hours, hour_key_parts
+from aerocast.functions.time import add_hours, parse_date
 from aerocast.sources.schemas import WEATHER_DAY, WEATHER_HOUR
 
 # Number of forecast hours after the request hour; the horizon holds 97 hours.
@@ -21,6 +21,30 @@ HORIZON_HOURS = 96
 FORECAST_HOURS = HORIZON_HOURS + 1
 
 
+def _days(localita: Column | str) -> Column:
+    """Bulletin days with their position, parsed date and hour list (never null).
+
+    The date is parsed once per day here, so hour-level expressions only add
+    the hour to it.
+    """
+    loc = F.col(localita) if isinstance(localita, str) else localita
+    days = F.coalesce(loc.getField("previsione_giorno"), F.array().cast(T.ArrayType(WEATHER_DAY)))
+    no_hours = F.array().cast(T.ArrayType(WEATHER_HOUR))
+    return F.transform(
+        days,
+        lambda d, i: F.struct(
+            i.alias("day_pos"),
+            d.getField("data").alias("data"),
+            parse_date(d.getField("data")).cast("timestamp_ntz").alias("day_ts"),
+            F.coalesce(d.getField("previsione_oraria"), no_hours).alias("hours"),
+        ),
+    )
+
+
+def _hour_ts(day: Column, hour: Column) -> Column:
+    return F.when(hour.getField("ora").between(0, 23), add_hours(day.getField("day_ts"), hour.getField("ora")))
+
+
 def bulletin_hours(localita: Column | str = "localita") -> Column:
     """All hours of a bulletin, in stored order, as one array of typed structs.
 
@@ -28,19 +52,18 @@ def bulletin_hours(localita: Column | str = "localita") -> Column:
     precip, prob_prec, wind, vento_present, wind_text.  Null lists give no
     elements.
     """
-    loc = F.col(localita) if isinstance(localita, str) else localita
-    days = F.coalesce(loc.getField("previsione_giorno"), F.array().cast(T.ArrayType(WEATHER_DAY)))
 
-    def hour_struct(day, day_pos, hour, hour_pos):
-        valid, text, ts = hour_key_parts(day.getField("data"), hour.getField("ora"))
+    def hour_struct(day, hour, hour_pos):
+        ts = _hour_ts(day, hour)
+        valid = ts.isNotNull()
         wind_text = hour.getField("vento").getField("intensita")
         return F.struct(
-            day_pos.alias("day_pos"),
+            day.getField("day_pos").alias("day_pos"),
             hour_pos.alias("hour_pos"),
             day.getField("data").alias("data"),
             hour.getField("ora").alias("ora"),
             valid.alias("hour_valid"),
-            text.alias("hour_text"),
+            F.when(valid, F.date_format(ts, "yyyy-MM-dd:HH")).alias("hour_text"),
             ts.alias("hour_ts"),
             hour.getField("precipitazioni").alias("precip"),
             hour.getField("probabilita_prec").alias("prob_prec"),
@@ -49,14 +72,9 @@ def bulletin_hours(localita: Column | str = "localita") -> Column:
             wind_text.alias("wind_text"),
         )
 
-    per_day = F.transform(
-        days,
-        lambda d, i: F.transform(
-            F.coalesce(d.getField("previsione_oraria"), F.array().cast(T.ArrayType(WEATHER_HOUR))),
-            lambda h, j: hour_struct(d, i, h, j),
-        ),
+    return F.flatten(
+        F.transform(_days(localita), lambda d: F.transform(d.getField("hours"), lambda h, j: hour_struct(d, h, j)))
     )
-    return F.flatten(per_day)
 
 
 def horizon_hours(hours: Column, h0: Column) -> Column:
@@ -72,12 +90,38 @@ def bad_bulletin_hour(h: Column) -> Column:
     return ~(ora_ok & F.coalesce(wind_ok, F.lit(False)))
 
 
+def missing_used_weather(used: Column) -> Column:
+    """A missing precipitation or probability among the hours the forecast uses."""
+    return F.exists(used, lambda h: h.getField("precip").isNull() | h.getField("prob_prec").isNull())
+
+
 def bulletin_is_bad(hours: Column, used: Column) -> Column:
     """Any bad hour anywhere, or a missing precipitation or probability among the used hours."""
-    missing = F.exists(
-        used, lambda h: h.getField("precip").isNull() | h.getField("prob_prec").isNull()
+    return F.exists(hours, bad_bulletin_hour) | missing_used_weather(used)
+
+
+def compact_bulletin(localita: Column | str = "localita") -> Column:
+    """What the forecast needs of each bulletin hour: hour_ts, precip, prob_prec, wind, ok.
+
+    ``ok`` is false for an hour that makes the bulletin unusable (hour outside
+    0..23, no wind, unreadable wind).  Computed where the bulletin is read,
+    so that only these compact values travel through shuffles.
+    """
+
+    def hour_struct(day, hour):
+        wind = parse_point_decimal(hour.getField("vento").getField("intensita"))
+        ok = F.coalesce(hour.getField("ora").between(0, 23), F.lit(False)) & wind.isNotNull()
+        return F.struct(
+            _hour_ts(day, hour).alias("hour_ts"),
+            hour.getField("precipitazioni").alias("precip"),
+            hour.getField("probabilita_prec").alias("prob_prec"),
+            wind.alias("wind"),
+            ok.alias("ok"),
+        )
+
+    return F.flatten(
+        F.transform(_days(localita), lambda d: F.transform(d.getField("hours"), lambda h: hour_struct(d, h)))
     )
-    return F.exists(hours, bad_bulletin_hour) | missing
 
 
 def weather_flatten(weather_docs: DataFrame) -> DataFrame:

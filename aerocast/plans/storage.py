@@ -93,7 +93,7 @@ def _write_series(t: Tables, rows: DataFrame, out: str) -> DataFrame:
         F.transform(
             kept,
             lambda h: F.struct(
-                h.getField("hour_text").alias("datetime"),
+                F.date_format(h.getField("hour_ts"), "yyyy-MM-dd:HH").alias("datetime"),
                 h.getField("precip").alias("precipitazioni"),
                 h.getField("prob_prec").alias("prob_prec"),
                 h.getField("wind").alias("wind"),
