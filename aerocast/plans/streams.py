@@ -22,8 +22,10 @@ from aerocast.operators.reports import response_message
 from aerocast.operators.requests import accepted_requests, clean_requests
 from aerocast.plans.fetch_health import request_status
 from aerocast.plans.serving import responses
+from aerocast.plans.storage import write_raw_zone
 from aerocast.session import fresh_path, prepare
 from aerocast.sources.tables import Tables
+from aerocast.sources.zones import zone_path
 from aerocast.streaming.common import batch_outputs, read_output, run_to_end, table_stream
 from aerocast.streaming.intake import cache_gate, routed_requests
 from aerocast.streaming.stages import accepted_on, forecast_batch, ingest_batch
@@ -139,17 +141,27 @@ def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     return read_output(spark, sink, "acks")
 
 
-def forecast_job(spark, source, tables: Tables, sink, checkpoint):
-    """Acknowledgement stream -> prepared inputs, stored forecasts, rejects and response messages."""
+def forecast_job(spark, source, tables: Tables, sink, checkpoint, raw_root: str | None = None):
+    """Acknowledgement stream -> prepared inputs, stored forecasts, rejects and response messages.
+
+    ``raw_root`` names the raw zone (partitioned by request date) to read
+    documents from; without it the landed tables are read.
+    """
     acks = accepted_on(_messages(spark, source), ACK_TOPIC)
-    return run_to_end(acks.writeStream.foreachBatch(forecast_batch(tables, sink)), checkpoint, "forecast")
+    return run_to_end(acks.writeStream.foreachBatch(forecast_batch(tables, sink, raw_root)), checkpoint, "forecast")
 
 
 def stream_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """For each fetch acknowledgement: prepare, forecast, store and emit the result."""
+    """For each fetch acknowledgement: prepare, forecast, store and emit the result.
+
+    Documents are read from the raw zone that the fetch stage lands, by the
+    request dates of each micro-batch.
+    """
     prepare(spark)
     sink, ckpt = _folders(spark, "forecast")
-    forecast_job(spark, root, Tables(spark, root), sink, ckpt)
+    raw = zone_path(spark, root, "raw")
+    write_raw_zone(spark, root, raw)
+    forecast_job(spark, root, Tables(spark, root), sink, ckpt, raw_root=raw)
     return read_output(spark, sink, "predictions")
 
 

@@ -12,6 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerocast.functions.time import parse_stamp
 from aerocast.operators.forecast import forecast_inputs, live_forecast
 from aerocast.operators.messages import ACK_TOPIC, DISPATCH_TOPIC, encode_status
 from aerocast.operators.reports import response_message
@@ -67,7 +68,13 @@ def ingest_batch(tables: Tables, raw_root: str):
         rows.write.mode("overwrite").parquet(f"{raw_root}/acks/batch={batch_id}")
         landed = rows.filter(F.col("status") == "GREAT").select("request_id")
         for feed, table in docs.items():
-            _only(table, landed).write.mode("overwrite").parquet(f"{raw_root}/{feed}/batch={batch_id}")
+            (
+                _only(table, landed)
+                .withColumn("request_date", F.to_date(parse_stamp("request_time")))
+                .write.mode("overwrite")
+                .partitionBy("request_date")
+                .parquet(f"{raw_root}/{feed}/batch={batch_id}")
+            )
         encode_status(rows, "GREAT").write.mode("overwrite").parquet(f"{raw_root}/messages/batch={batch_id}")
         rows.unpersist()
         starts.unpersist()
@@ -75,18 +82,40 @@ def ingest_batch(tables: Tables, raw_root: str):
     return run
 
 
-def forecast_batch(tables: Tables, out_root: str):
-    """``foreachBatch`` body of the forecast stage: prepare, forecast, store and emit."""
+def _raw_feed(spark, raw_root: str, feed: str, dates: list) -> DataFrame:
+    """One feed of the raw zone, reading only the request-date partitions named."""
+    from pyspark.sql import types as T
+
+    from aerocast.sources.schemas import TABLES
+
+    schema = T.StructType(list(TABLES[f"{feed}_docs"].fields) + [T.StructField("request_date", T.DateType())])
+    docs = spark.read.schema(schema).parquet(f"{raw_root}/{feed}")
+    return docs.filter(F.col("request_date").isin(dates)).drop("request_date")
+
+
+def forecast_batch(tables: Tables, out_root: str, raw_root: str | None = None):
+    """``foreachBatch`` body of the forecast stage: prepare, forecast, store and emit.
+
+    With ``raw_root`` the documents come from the raw zone, partitioned by
+    request date: the micro-batch's own request dates (a handful of values)
+    select the partitions to read, so a micro-batch never scans the whole
+    landed history.
+    """
 
     def run(batch: DataFrame, batch_id: int) -> None:
         ids = batch.select("request_id").dropDuplicates(["request_id"]).persist(StorageLevel.MEMORY_AND_DISK)
+        if raw_root is None:
+            traffic, air, weather = tables.traffic_docs, tables.air_docs, tables.weather_docs
+        else:
+            dates = [
+                r[0]
+                for r in batch.select(F.to_date(parse_stamp("request_time")).alias("d")).distinct().collect()
+                if r[0] is not None
+            ]
+            traffic, air, weather = (_raw_feed(batch.sparkSession, raw_root, f, dates) for f in ("traffic", "air", "weather"))
         clean = clean_requests(_only(tables.requests, ids), tables.locations)
         rows = forecast_inputs(
-            clean,
-            _only(tables.traffic_docs, ids),
-            _only(tables.air_docs, ids),
-            _only(tables.weather_docs, ids),
-            tables.traffic_profile,
+            clean, _only(traffic, ids), _only(air, ids), _only(weather, ids), tables.traffic_profile
         ).persist(StorageLevel.MEMORY_AND_DISK)
         forecasts = live_forecast(rows).select(
             "request_id", "id_location", "request_time", "predictions", "exp_traffic"

@@ -168,3 +168,22 @@ def test_publish_does_not_repeat_after_restart(spark, sf0001, work):
     body = json.loads(row.value)
     assert set(body) == {"request_time", "status", "predictions", "exp_traffic"}
     assert len(body["predictions"]) == 98
+
+
+def test_forecast_stage_reads_the_documents_the_fetch_stage_lands(spark, sf0001, work):
+    tables = Tables(spark, sf0001)
+    landed = str(work / "landed")
+    streams.ingest_job(spark, sf0001, tables, landed, str(work / "ckpt_ingest"))
+    out = str(work / "out")
+    streams.forecast_job(spark, sf0001, tables, out, str(work / "ckpt_forecast"), raw_root=landed)
+    got = spark.read.parquet(f"{out}/predictions").drop("batch")
+    great = spark.read.parquet(f"{landed}/acks").filter("status = 'GREAT'").select("request_id")
+    acked = streams.decode_messages(tables.status_messages).filter("topic = 'data_status' AND accepted").select("request_id")
+    want = (
+        forecasting.computed_forecasts(spark, sf0001)
+        .join(acked, "request_id", "left_semi")
+        .join(great, "request_id", "left_semi")
+        .select(*got.columns)
+    )
+    assert got.count() > 0
+    assert bag(got) == bag(want)
