@@ -152,3 +152,31 @@ def stored_prediction_times(store: DataFrame, offset_h: int = 2) -> DataFrame:
         display_label("_t", "step", offset_h).alias("label"),
         add_hours(floor_hour("_t"), F.col("step") + F.lit(offset_h)).alias("valid_ts"),
     )
+
+
+def band_changes(forecasts: DataFrame) -> DataFrame:
+    """Steps where a forecast moves to another severity band, with the bands before and after."""
+    n = F.size("predictions")
+    shifted = F.arrays_zip(
+        F.slice("predictions", 1, n - 1).alias("before"), F.slice("predictions", 2, n - 1).alias("after")
+    )
+    pairs = F.filter(
+        F.transform(
+            shifted,
+            lambda x, i: F.struct(
+                (i + 1).alias("step"),
+                aqi_band(x.getField("before")).alias("band_before"),
+                aqi_band(x.getField("after")).alias("band_after"),
+            ),
+        ),
+        lambda c: c.getField("band_before") != c.getField("band_after"),
+    )
+    rows = forecasts.select("request_id", "id_location", "h0", F.inline(pairs))
+    return rows.select(
+        "request_id",
+        "id_location",
+        F.col("step").cast("int").alias("step"),
+        add_hours("h0", F.col("step").cast("int")).alias("valid_hour"),
+        "band_before",
+        "band_after",
+    )

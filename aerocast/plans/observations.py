@@ -83,8 +83,8 @@ def traffic_profile_by_location(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def forecast_verification(spark: SparkSession, root: str) -> DataFrame:
-    """Forecast error against the AQI later observed, by lead time (1..97 hours)."""
+def _forecast_errors(spark: SparkSession, root: str) -> DataFrame:
+    """(id_location, lead, e): forecast minus the AQI later observed, for every lead with an observation."""
     forecasts = computed_forecasts(spark, root)
     steps = forecasts.select("id_location", "h0", F.posexplode("predictions").alias("lead", "forecast")).filter(
         F.col("lead") >= 1
@@ -95,7 +95,22 @@ def forecast_verification(spark: SparkSession, root: str) -> DataFrame:
         "forecast",
     )
     observed = _observed(spark, root).select("id_location", "obs_hour", F.col("aqi").cast("double").alias("observed"))
-    err = steps.join(observed, ["id_location", "obs_hour"]).withColumn("e", F.col("forecast") - F.col("observed"))
-    return err.groupBy("lead").agg(
+    return steps.join(observed, ["id_location", "obs_hour"]).select(
+        "id_location", "lead", (F.col("forecast") - F.col("observed")).alias("e")
+    )
+
+
+def _error_summary(errors: DataFrame, *keys: str) -> DataFrame:
+    return errors.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("pairs"), F.avg(F.abs("e")).alias("mae"), F.avg("e").alias("bias")
     )
+
+
+def forecast_verification(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast error against the AQI later observed, by lead time (1..97 hours)."""
+    return _error_summary(_forecast_errors(spark, root), "lead")
+
+
+def forecast_skill_by_location(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast error per location and lead time, to find places where the live model drifts."""
+    return _error_summary(_forecast_errors(spark, root), "id_location", "lead")

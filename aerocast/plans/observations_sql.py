@@ -128,3 +128,12 @@ SELECT my - b1 * m1 - b2 * m2 AS intercept, b1 AS coef_prev, b2 AS coef_traffic,
        sqrt(greatest(cyy - b1 * c1y - b2 * c2y, 0) / n) AS rmse
 FROM b
 """
+
+FORECAST_SKILL_BY_LOCATION = FORECAST_BASE.rstrip() + "," + _OBSERVED + """
+SELECT a.id_location, CAST(s.step AS INTEGER) AS lead, count(*) AS pairs, avg(abs(s.aqi - o.reading.aqi)) AS mae,
+       avg(s.aqi - o.reading.aqi) AS bias
+FROM series s JOIN acc a USING (request_id)
+JOIN observed o ON o.id_location = a.id_location AND o.obs_hour = a.h0 + s.step * INTERVAL 1 HOUR
+WHERE s.step >= 1
+GROUP BY 1, 2
+"""

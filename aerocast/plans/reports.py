@@ -60,3 +60,8 @@ def display_time(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
     return R.stored_prediction_times(Tables(spark, root).prediction_store)
 
+
+
+def band_change_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Hours at which each forecast crosses into another severity band, for alerts."""
+    return R.band_changes(computed_forecasts(spark, root))

@@ -52,7 +52,23 @@ LEFT JOIN (SELECT id_location, trim(localita) AS localita FROM
            WHERE rn = 1) d ON d.id_location = a.id_location
 """
 
+_BAND = """CASE WHEN {v} > 200 THEN 5 WHEN {v} > 150 THEN 4 WHEN {v} > 100 THEN 3
+     WHEN {v} > 70 THEN 2 WHEN {v} > 50 THEN 1 ELSE 0 END"""
+
+BAND_CHANGE_HOURS = FORECAST_BASE + r"""
+SELECT request_id, id_location, CAST(step AS INTEGER) AS step, h0 + step * INTERVAL 1 HOUR AS valid_hour,
+       CAST(band_before AS INTEGER) AS band_before, CAST(band_after AS INTEGER) AS band_after
+FROM (
+  SELECT s.request_id, a.id_location, a.h0, s.step,
+         """ + _BAND.format(v="p.aqi") + r""" AS band_before, """ + _BAND.format(v="s.aqi") + r""" AS band_after
+  FROM series s JOIN series p ON p.request_id = s.request_id AND p.step = s.step - 1
+  JOIN acc a ON a.request_id = s.request_id
+)
+WHERE band_before <> band_after
+"""
+
 __all__ = [
+    "BAND_CHANGE_HOURS",
     "FORECAST_REPORT",
     "AQI_BAND",
     "BAND_HOURS_BY_LOCATION",

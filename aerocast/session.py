@@ -27,9 +27,15 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, creating a private one if unset."""
+    """The session's shared checkpoint folder.
+
+    A local session without one gets a private folder; a cluster session must
+    name shared storage, since executors cannot share a driver-local folder.
+    """
     current = spark.conf.get(_CHECKPOINT_KEY, None)
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {_CHECKPOINT_KEY} to a folder on storage shared by all executors")
         current = tempfile.mkdtemp(prefix="aerocast-ckpt-")
         spark.conf.set(_CHECKPOINT_KEY, current)
     spark.sparkContext.setCheckpointDir(current)

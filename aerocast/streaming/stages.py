@@ -32,7 +32,8 @@ def accepted_on(decoded: DataFrame, topic: str, delay: str = DEDUP_DELAY) -> Dat
 
 
 def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(F.broadcast(ids), "request_id", "left_semi")
+    """Documents of the given requests; Spark's size check picks broadcast or shuffle."""
+    return docs.join(ids, "request_id", "left_semi")
 
 
 def ingest_batch(tables: Tables, raw_root: str):
