@@ -145,13 +145,12 @@ def _features(n: int = FORECAST_HOURS) -> Column:
     )
 
 
-def live_forecast(inputs: DataFrame, betas=LIVE_BETAS, floor: float = AQI_FLOOR) -> DataFrame:
-    """``(request_id, id_location, request_time, h0, predictions, exp_traffic)`` for accepted requests.
+def live_series(betas=LIVE_BETAS, floor: float = AQI_FLOOR) -> tuple[Column, Column]:
+    """``(predictions, exp_traffic)`` of an input row, as column expressions.
 
     ``predictions`` holds 98 values; ``exp_traffic`` is ``[t0, t0, t1, ..., t96]``
     so that element k is the traffic input behind ``predictions[k]``.
     """
-    ok = inputs.filter(F.col("reason").isNull())
 
     def step(prev, x):
         w = x.getField("w")
@@ -165,13 +164,22 @@ def live_forecast(inputs: DataFrame, betas=LIVE_BETAS, floor: float = AQI_FLOOR)
             floor,
         )
 
-    return ok.select(
+    return (
+        _fold(F.col("seed"), _features(), step),
+        F.concat(F.slice("traffic", 1, 1), F.col("traffic")),
+    )
+
+
+def live_forecast(inputs: DataFrame, betas=LIVE_BETAS, floor: float = AQI_FLOOR) -> DataFrame:
+    """``(request_id, id_location, request_time, h0, predictions, exp_traffic)`` for accepted requests."""
+    predictions, exp_traffic = live_series(betas, floor)
+    return inputs.filter(F.col("reason").isNull()).select(
         "request_id",
         "id_location",
         "request_time",
         "h0",
-        _fold(F.col("seed"), _features(), step).alias("predictions"),
-        F.concat(F.slice("traffic", 1, 1), F.col("traffic")).alias("exp_traffic"),
+        predictions.alias("predictions"),
+        exp_traffic.alias("exp_traffic"),
     )
 
 

@@ -15,6 +15,7 @@ from aerocast.operators.forecast import (
     forecast_inputs,
     forecast_rows,
     live_forecast,
+    live_series,
     weather_only_forecast,
 )
 from aerocast.operators.requests import accepted_requests, clean_requests
@@ -60,12 +61,19 @@ def aqi_forecast_job(spark: SparkSession, root: str, store: str | None = None) -
     """
     prepare(spark)
     store = store or zone_path(spark, root, "forecast")
-    rows = inputs(spark, root)
-    forecast = live_forecast(rows)
+    predictions, exp_traffic = live_series()
+    accepted = F.col("reason").isNull()
     outcome = (
-        rows.select("request_id", "id_location", "request_time", "request_ts", "reason")
-        .join(forecast.select("request_id", "predictions", "exp_traffic"), "request_id", "left")
-        .withColumn("request_date", F.coalesce(F.to_date("request_ts"), F.lit("1970-01-01").cast("date")))
+        inputs(spark, root)
+        .select(
+            "request_id",
+            "id_location",
+            "request_time",
+            "reason",
+            F.when(accepted, predictions).alias("predictions"),
+            F.when(accepted, exp_traffic).alias("exp_traffic"),
+            F.coalesce(F.to_date("request_ts"), F.lit("1970-01-01").cast("date")).alias("request_date"),
+        )
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
