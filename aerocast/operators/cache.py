@@ -14,7 +14,7 @@ location's requests in one task:
   independent segments.
 * Within a segment the misses are a chain: after miss ``m`` the next miss is
   the first request at least 30 minutes later (``next``).  ``next`` is found
-  per bucket with a running window, and the chain is walked by pointer
+  with running windows over minutes and over per-minute heads, and the chain is walked by pointer
   doubling: jump tables for 1, 2, 4, ... steps are built by self-joins until
   no jump remains, then expanded from the resets.  The number of rounds is
   the logarithm of the longest segment's miss count, and every round is an
@@ -56,46 +56,78 @@ def _buckets(reqs: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _next_pointers(reqs: DataFrame, buckets: DataFrame, width: int) -> DataFrame:
-    """``(request_id, nxt)``: the first request at least ``width`` later, unless that starts a new segment."""
-    actual = reqs.select(
-        "id_location",
-        "bucket",
-        F.col("us").alias("key"),
-        F.lit(1).alias("kind"),
-        "request_id",
-        F.struct("us", "request_id").alias("act"),
-    )
-    probes = reqs.select(
-        "id_location",
-        (F.col("bucket") + 1).alias("bucket"),
-        (F.col("us") + F.lit(width)).alias("key"),
-        F.lit(0).alias("kind"),
-        "request_id",
-        F.lit(None).cast(actual.schema["act"].dataType).alias("act"),
-    )
-    # Descending running frame: for a probe, the last actual seen is the
-    # smallest (us, request_id) at or after the probe's threshold in its bucket.
+def _first_at_or_after(actual: DataFrame, probes: DataFrame, partition: list[str], tie_first: int) -> DataFrame:
+    """For each probe row, the smallest ``act`` at or after its ``key`` within its partition.
+
+    Both inputs have the ``partition`` columns, ``key``, ``request_id`` and
+    ``act``; probes carry a null ``act``.  Rows are ordered by ``key``
+    descending with a running frame, so the last ``act`` seen before a probe
+    is the smallest one at or after its key.  ``tie_first`` = 1 lets an actual
+    row with the probe's own key count, 0 makes the search strictly after it.
+    """
+    kind_order = F.col("kind").desc() if tie_first else F.col("kind").asc()
     frame = (
-        Window.partitionBy("id_location", "bucket")
-        .orderBy(F.col("key").desc(), F.col("kind").desc(), F.col("request_id").desc())
+        Window.partitionBy(*partition)
+        .orderBy(F.col("key").desc(), kind_order, F.col("request_id").desc())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    found = (
-        actual.unionByName(probes)
-        .withColumn("cand", F.last("act", ignorenulls=True).over(frame))
-        .filter(F.col("kind") == 0)
-        .select("id_location", (F.col("bucket") - 1).alias("bucket"), "request_id", "cand")
+    rows = actual.withColumn("kind", F.lit(1)).unionByName(probes.withColumn("kind", F.lit(0)))
+    return rows.withColumn("cand", F.last("act", ignorenulls=True).over(frame)).filter(F.col("kind") == 0)
+
+
+def _next_pointers(reqs: DataFrame, buckets: DataFrame, width: int, minute: int) -> DataFrame:
+    """``(request_id, nxt)``: the first request at least ``width`` later, unless that starts a new segment.
+
+    The threshold ``us + width`` falls in the next bucket.  The answer is the
+    first request at or after it in the threshold's own minute, else the head
+    of the next non-empty minute of that bucket, else the head of the first
+    non-empty bucket after it.  Windows are partitioned by (location, minute)
+    and by (location, bucket) over at most one row per minute, so a burst of
+    requests is spread over its minutes.
+    """
+    act = F.struct("us", "request_id")
+    null_act = F.lit(None).cast(reqs.select(act.alias("a")).schema["a"].dataType)
+    timed = reqs.withColumn("minute", F.floor(F.col("us") / F.lit(minute)).cast("long"))
+    threshold = F.col("us") + F.lit(width)
+    probes = timed.select(
+        "id_location",
+        "request_id",
+        "bucket",
+        (F.col("bucket") + 1).alias("next_bucket"),
+        threshold.alias("key"),
+        F.floor(threshold / F.lit(minute)).cast("long").alias("minute"),
     )
+
+    in_minute = _first_at_or_after(
+        timed.select("id_location", "minute", F.col("us").alias("key"), "request_id", act.alias("act")),
+        probes.select("id_location", "minute", "key", "request_id", null_act.alias("act")),
+        ["id_location", "minute"],
+        tie_first=1,
+    ).select("request_id", F.col("cand").alias("in_minute"))
+
+    minute_heads = timed.groupBy("id_location", "bucket", "minute").agg(F.min(act).alias("act"))
+    probe_minutes = probes.select(
+        "id_location", F.col("next_bucket").alias("bucket"), "minute"
+    ).distinct()
+    later_minute = _first_at_or_after(
+        minute_heads.select("id_location", "bucket", F.col("minute").alias("key"), F.lit(0).cast("long").alias("request_id"), "act"),
+        probe_minutes.select("id_location", "bucket", F.col("minute").alias("key"), F.lit(0).cast("long").alias("request_id"), null_act.alias("act")),
+        ["id_location", "bucket"],
+        tie_first=0,
+    ).select("id_location", F.col("bucket").alias("next_bucket"), F.col("key").alias("minute"), F.col("cand").alias("later_minute"))
+
     nb = buckets.select("id_location", "bucket", "next1", "next2")
-    joined = found.join(nb, ["id_location", "bucket"], "left")
+    joined = (
+        probes.join(in_minute, "request_id", "left")
+        .join(later_minute, ["id_location", "next_bucket", "minute"], "left")
+        .join(nb, ["id_location", "bucket"], "left")
+    )
+    near = F.coalesce(F.col("in_minute"), F.col("later_minute"))
     beyond = F.when(F.col("next1.bucket") >= F.col("bucket") + 2, F.col("next1")).otherwise(F.col("next2"))
-    target = F.coalesce(F.col("cand"), beyond.getField("head"))
+    target = F.coalesce(near, beyond.getField("head"))
     target_reset = F.when(
-        F.col("cand").isNotNull(),
-        (F.col("next1.bucket") == F.col("bucket") + 1)
-        & (F.col("next1.head") == F.col("cand"))
-        & F.col("next1.head_reset"),
+        near.isNotNull(),
+        (F.col("next1.bucket") == F.col("bucket") + 1) & (F.col("next1.head") == near) & F.col("next1.head_reset"),
     ).otherwise(F.coalesce(beyond.getField("head_reset"), F.lit(False)))
     return joined.select(
         "request_id", F.when(~F.coalesce(target_reset, F.lit(False)), target.getField("request_id")).alias("nxt")
@@ -136,7 +168,7 @@ def cache_replay(requests: DataFrame, max_age_min: int = MAX_AGE_MINUTES) -> Dat
     )
     buckets = _buckets(timed, width)
     resets = buckets.filter("head_reset").select(F.col("head.request_id").alias("request_id"))
-    misses = _expand_chains(resets, _next_pointers(timed, buckets, width))
+    misses = _expand_chains(resets, _next_pointers(timed, buckets, width, 60 * 1_000_000))
 
     miss_rows = timed.join(misses, "request_id", "left_semi").select(
         "id_location", "bucket", F.struct("us", "request_id").alias("m")

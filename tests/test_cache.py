@@ -109,3 +109,14 @@ def test_latest_prediction_ties_go_to_the_greater_id(spark):
         (3, "2024-03-04T07:00:00", 1, [1.0], [0.0]),
     ])
     assert [r.pred_id for r in latest_predictions(store).collect()] == [2]
+
+
+def test_burst_within_one_bucket_matches_sequential_replay(spark):
+    # Made-up burst: one location, 1,500 requests within 50 minutes, many at the same instant.
+    rnd = random.Random(11)
+    rows = []
+    for rid in range(1, 1501):
+        t = T0 + dt.timedelta(seconds=rnd.randint(0, 3000), microseconds=rnd.choice([0, 0, 250000]))
+        rows.append((rid, 5, t))
+    rows.append((1501, 6, T0))
+    assert run(spark, rows) == brute_force(rows)
