@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerocast.functions.arrays import last_element, length_or_zero
 from aerocast.functions.time import parse_stamp
 from aerocast.functions.traffic import traffic_level
 
@@ -82,7 +83,7 @@ def air_document_rows(air_docs: DataFrame) -> DataFrame:
         "id_location",
         parse_stamp("request_time").alias("request_ts"),
         "landed_at",
-        F.coalesce(F.size(data), F.lit(0)).cast("int").alias("n_readings"),
+        length_or_zero(data).cast("int").alias("n_readings"),
         first.getField("datetime").alias("first_datetime"),
         first.getField("aqi").alias("first_aqi"),
         F.array_max(F.transform(data, lambda r: r.getField("datetime"))).alias("newest_datetime"),
@@ -95,7 +96,7 @@ def weather_document_rows(weather_docs: DataFrame) -> DataFrame:
     n_hours = F.aggregate(
         F.coalesce(days, F.array()),
         F.lit(0),
-        lambda acc, d: acc + F.coalesce(F.size(d.getField("previsione_oraria")), F.lit(0)),
+        lambda acc, d: acc + length_or_zero(d.getField("previsione_oraria")),
     )
     return weather_docs.select(
         "doc_id",
@@ -103,8 +104,8 @@ def weather_document_rows(weather_docs: DataFrame) -> DataFrame:
         "id_location",
         parse_stamp("request_time").alias("request_ts"),
         "landed_at",
-        F.coalesce(F.size(days), F.lit(0)).cast("int").alias("n_days"),
+        length_or_zero(days).cast("int").alias("n_days"),
         n_hours.cast("int").alias("n_hours"),
         F.get(days, 0).getField("data").alias("first_date"),
-        F.element_at(days, -1).getField("data").alias("last_date"),
+        last_element(days).getField("data").alias("last_date"),
     )

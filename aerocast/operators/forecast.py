@@ -27,6 +27,7 @@ from aerocast.functions.aqi import (
     WEATHER_ONLY_SEED,
     forecast_step,
 )
+from aerocast.functions.arrays import length_or_zero
 from aerocast.functions.time import add_hours, floor_hour
 from aerocast.functions.traffic import DEFAULT_HOLIDAYS, traffic_level
 from aerocast.operators.documents import first_documents
@@ -78,7 +79,7 @@ def forecast_inputs(
     ).select("request_id", F.col("doc_id").alias("traffic_doc_id"), "current_speed", "free_flow_speed")
     aqis = F.col("data.aqi")
     air = first_documents(
-        air_docs.select(*keys, F.coalesce(F.size(aqis), F.lit(0)).alias("n_readings"), F.get(aqis, 0).alias("seed"))
+        air_docs.select(*keys, length_or_zero(aqis).alias("n_readings"), F.get(aqis, 0).alias("seed"))
     ).select("request_id", F.col("doc_id").alias("air_doc_id"), "n_readings", "seed")
     weather = first_documents(
         weather_docs.select(*keys, compact_bulletin("localita").alias("hours"))
@@ -92,7 +93,7 @@ def forecast_inputs(
     )
     kept = horizon_hours(F.col("hours"), F.col("h0"))
     rows = rows.withColumn("_kept", kept).withColumn(
-        "n_kept", F.coalesce(F.size("_kept"), F.lit(0))
+        "n_kept", length_or_zero("_kept")
     ).withColumn("used", F.slice("_kept", 1, FORECAST_HOURS)).drop("_kept")
 
     missing_feed = (

@@ -8,6 +8,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerocast.functions.arrays import length_or_zero
 from aerocast.functions.traffic import DEFAULT_HOLIDAYS, SUNDAY_ONLY
 from aerocast.operators.documents import first_documents
 from aerocast.operators.forecast import (
@@ -202,7 +203,7 @@ def forecast_nest(spark: SparkSession, root: str) -> DataFrame:
         ),
     )
     return kept.select(
-        "request_id", F.size("kept").cast("int").alias("n_hours"), packed.alias("forecasts")
+        "request_id", length_or_zero("kept").cast("int").alias("n_hours"), packed.alias("forecasts")
     )
 
 

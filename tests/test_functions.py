@@ -107,3 +107,17 @@ def test_parse_hour_key(spark):
     df = one_col(spark, ["2024-03-05:13", "2024-03-05:24", "2024-03-05 13", None], "s string")
     got = [r[0] for r in df.select(parse_hour_key("s")).collect()]
     assert got == [dt.datetime(2024, 3, 5, 13), None, None, None]
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_array_helpers_ignore_the_ansi_setting(spark, ansi):
+    from aerocast.functions.arrays import last_element, length_or_zero
+
+    df = spark.createDataFrame([([1, 2],), ([],), (None,)], "a array<int>")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        rows = [tuple(r) for r in df.select(length_or_zero("a"), last_element("a")).collect()]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert rows == [(2, 2), (0, None), (0, None)]
