@@ -16,10 +16,9 @@ from aerocast.operators.requests import (
     distinct_requests,
     location_dimension,
 )
-from aerocast.operators.traffic import hour_spine, profile_cells, traffic_outlook
-from aerocast.operators.weather import FORECAST_HOURS, bulletin_hours, horizon_hours, weather_flatten as flatten_rows
+from aerocast.operators.traffic import profile_cells
+from aerocast.operators.weather import weather_flatten as flatten_rows
 from aerocast.session import prepare
-from aerocast.sources.schemas import PREPARED_WEATHER
 from aerocast.sources.tables import Tables
 from aerocast.sources.zones import overwrite_partitions, read_back, zone_path
 

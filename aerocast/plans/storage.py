@@ -145,13 +145,17 @@ def feed_prepare(spark: SparkSession, root: str) -> DataFrame:
     return write_prepared_zone(spark, root, zone_path(spark, root, "prepared"))
 
 
-def prepared_weather_scan(spark: SparkSession, path: str, request_ids: DataFrame | None = None) -> DataFrame:
+def prepared_weather_scan(
+    spark: SparkSession, path: str, request_ids: DataFrame | None = None, fmt: str = "parquet", **options: str
+) -> DataFrame:
     """Read stored prepared weather under its explicit schema, one row per request and hour.
 
-    When ``request_ids`` is given, requests are selected on their key before
-    unnesting, so the filter reaches the scan instead of the exploded rows.
+    ``fmt`` and ``options`` name the store (Parquet by default; JSON, or a
+    document store whose Spark connector is installed).  When ``request_ids``
+    is given, requests are selected on their key before unnesting, so the
+    filter reaches the scan instead of the exploded rows.
     """
-    stored = spark.read.schema(PREPARED_WEATHER).parquet(path)
+    stored = spark.read.format(fmt).options(**options).schema(PREPARED_WEATHER).load(path)
     if request_ids is not None:
         stored = stored.join(request_ids.select("request_id").distinct(), "request_id", "left_semi")
     return stored.select("request_id", F.posexplode("forecasts").alias("pos", "h")).select(

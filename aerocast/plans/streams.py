@@ -165,12 +165,18 @@ def stream_forecast(spark: SparkSession, root: str) -> DataFrame:
     return read_output(spark, sink, "predictions")
 
 
-def publish_job(spark, responses_path, sink, checkpoint):
-    """Responses stream -> output messages keyed by location, in an exactly-once file sink."""
+def publish_job(spark, responses_path, sink, checkpoint, fmt: str = "parquet", **options: str):
+    """Responses stream -> output messages keyed by location.
+
+    The default is Spark's exactly-once file sink at ``sink``.  With
+    ``fmt="kafka"`` (where the connector is installed) the ``key`` and
+    ``value`` columns go to the topic named in ``options``.
+    """
     schema = spark.read.parquet(responses_path).schema
-    reader = spark.readStream.schema(schema)
-    messages = response_message(reader.parquet(responses_path))
-    writer = messages.writeStream.format("parquet").option("path", sink)
+    messages = response_message(spark.readStream.schema(schema).parquet(responses_path))
+    writer = messages.writeStream.format(fmt).options(**options)
+    if fmt == "parquet":
+        writer = writer.option("path", sink)
     return run_to_end(writer, checkpoint, "publish")
 
 
