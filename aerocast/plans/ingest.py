@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerocast.functions.aqi import weather_effect as effect_expr
-from aerocast.functions.time import floor_hour, parse_hour_key, parse_stamp, weekday_name, add_hours
+from aerocast.functions.time import (
+    add_hours,
+    floor_hour,
+    instant_micros,
+    ntz_micros,
+    parse_hour_key,
+    parse_stamp,
+    weekday_name,
+)
 from aerocast.functions.traffic import DEFAULT_HOLIDAYS, SUNDAY_ONLY, day_type as day_type_expr, traffic_level as level_expr
 from aerocast.operators import documents as D
 from aerocast.operators.messages import decode_messages, distinct_messages
@@ -257,8 +265,6 @@ def city_name_join(spark: SparkSession, root: str, fallback: str = FALLBACK_CITY
 
 def late_arrival_audit(spark: SparkSession, root: str, threshold_s: float = 600.0) -> DataFrame:
     """Requests that landed more than ``threshold_s`` seconds after they were stamped."""
-    from aerocast.functions.time import instant_micros, ntz_micros
-
     prepare(spark)
     reqs = distinct_requests(Tables(spark, root).requests).withColumn("request_ts", parse_stamp("request_time"))
     delay = (instant_micros("arrival_ts") - ntz_micros("request_ts")) / F.lit(1e6)
@@ -274,8 +280,6 @@ def _accepted_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def request_volume_hourly(spark: SparkSession, root: str, late_after_s: float = 600.0) -> DataFrame:
     """Accepted requests per location and request hour, and how many landed late."""
-    from aerocast.functions.time import instant_micros, ntz_micros
-
     prepare(spark)
     acc = _accepted_requests(spark, root)
     late = (instant_micros("arrival_ts") - ntz_micros("request_ts")) > F.lit(late_after_s * 1e6)
@@ -286,8 +290,6 @@ def request_volume_hourly(spark: SparkSession, root: str, late_after_s: float =
 
 def busiest_locations(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
     """The ``top`` locations with the most accepted requests (ties to the smaller id)."""
-    from pyspark.sql import Window
-
     prepare(spark)
     t = Tables(spark, root)
     counts = _accepted_requests(spark, root).groupBy("id_location").agg(F.count(F.lit(1)).alias("requests"))
