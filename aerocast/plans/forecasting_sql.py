@@ -69,7 +69,7 @@ kstat AS (
          bool_or(pos < 97 AND (precip IS NULL OR prob_prec IS NULL)) AS used_bad
   FROM kept GROUP BY request_id
 ),
-judged AS (
+checked AS (
   SELECT r.request_id, r.id_location, r.request_time, r.request_ts, r.h0,
          a1.data[1].aqi AS seed,
          (t1.request_data.freeFlowSpeed - t1.request_data.currentSpeed) / t1.request_data.freeFlowSpeed AS live,
@@ -86,7 +86,7 @@ judged AS (
   LEFT JOIN t1 USING (request_id) LEFT JOIN a1 USING (request_id) LEFT JOIN w1 USING (request_id)
   LEFT JOIN wbad USING (request_id) LEFT JOIN kstat USING (request_id)
 ),
-acc AS (SELECT * FROM judged WHERE reason IS NULL),
+acc AS (SELECT * FROM checked WHERE reason IS NULL),
 profile AS (SELECT day_type, CAST(hour AS INTEGER) AS hour, any_value(level) AS level
             FROM traffic_profile GROUP BY day_type, hour),
 tseries AS (
@@ -152,7 +152,7 @@ FROM series s JOIN acc a USING (request_id)
 """
 
 FORECAST_REJECTS = FORECAST_BASE + r"""
-SELECT request_id, id_location, reason FROM judged WHERE reason IS NOT NULL
+SELECT request_id, id_location, reason FROM checked WHERE reason IS NOT NULL
 """
 
 EXPECTED_TRAFFIC = FORECAST_BASE + r"""

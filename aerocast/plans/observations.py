@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from aerocast.functions.traffic import HOLIDAY, SUNDAY_ONLY, WORKING_DAY, day_type
 from aerocast.operators import observed as O
 from aerocast.operators.reports import value_quantiles
+from aerocast.operators.traffic import profile_cells
 from aerocast.operators.weather import weather_flatten
 from aerocast.plans.forecasting import computed_forecasts
 from aerocast.plans.storage import history_samples
@@ -114,3 +115,22 @@ def forecast_verification(spark: SparkSession, root: str) -> DataFrame:
 def forecast_skill_by_location(spark: SparkSession, root: str) -> DataFrame:
     """Forecast error per location and lead time, to find places where the live model drifts."""
     return _error_summary(_forecast_errors(spark, root), "id_location", "lead")
+
+
+def profile_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per profile cell, the stored level against the level rebuilt from the traffic history.
+
+    ``drift`` is rebuilt minus stored; a cell without samples has null
+    rebuilt level and drift.  Large drifts say the stored profile is due for
+    a refresh.
+    """
+    stored = profile_cells(Tables(spark, root).traffic_profile).withColumnRenamed("level", "stored_level")
+    rebuilt = traffic_profile_build(spark, root).withColumnRenamed("level", "rebuilt_level")
+    return rebuilt.join(F.broadcast(stored), ["day_type", "hour"], "left").select(
+        "day_type",
+        "hour",
+        "stored_level",
+        "rebuilt_level",
+        "samples",
+        (F.col("rebuilt_level") - F.col("stored_level")).alias("drift"),
+    )

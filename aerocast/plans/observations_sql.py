@@ -137,3 +137,14 @@ JOIN observed o ON o.id_location = a.id_location AND o.obs_hour = a.h0 + s.step
 WHERE s.step >= 1
 GROUP BY 1, 2
 """
+
+PROFILE_DRIFT = """
+WITH rebuilt AS (""" + TRAFFIC_PROFILE_BUILD + """),
+stored AS (
+  SELECT day_type, CAST(hour AS INTEGER) AS hour, any_value(level) AS level
+  FROM traffic_profile WHERE day_type IN ('feriale', 'festivo') AND try_cast(hour AS INTEGER) BETWEEN 0 AND 23
+  GROUP BY 1, 2
+)
+SELECT r.day_type, r.hour, s.level AS stored_level, r.level AS rebuilt_level, r.samples, r.level - s.level AS drift
+FROM rebuilt r LEFT JOIN stored s USING (day_type, hour)
+"""
