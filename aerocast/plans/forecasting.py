@@ -94,10 +94,15 @@ def aqi_forecast_job(spark: SparkSession, root: str, store: str | None = None) -
 
 
 def forecast_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Requests the forecast cannot answer, each with the first reason that applies."""
-    return inputs(spark, root).filter(F.col("reason").isNotNull()).select(
+    """Requests the forecast cannot answer, each with the first reason that applies.
+
+    The rejects are stored in the forecast quarantine and returned from it.
+    """
+    path = zone_path(spark, root, "quarantine", "forecast")
+    inputs(spark, root).filter(F.col("reason").isNotNull()).select(
         "request_id", "id_location", "reason"
-    )
+    ).write.mode("overwrite").parquet(path)
+    return read_back(spark, path)
 
 
 def aqi_forecast(spark: SparkSession, root: str) -> DataFrame:

@@ -85,9 +85,16 @@ def request_log_clean(spark: SparkSession, root: str) -> DataFrame:
 
 
 def message_decode(spark: SparkSession, root: str) -> DataFrame:
-    """Decode broker messages and check each against its topic's expected status."""
+    """Decode broker messages and check each against its topic's expected status.
+
+    Messages that do not parse or carry the wrong status are stored in the
+    message quarantine with their raw value; all messages are returned.
+    """
     prepare(spark)
     decoded = decode_messages(distinct_messages(Tables(spark, root).status_messages))
+    decoded.filter(~F.col("accepted")).select(
+        "msg_id", "topic", "ts", "value", "parse_ok", "status"
+    ).write.mode("overwrite").parquet(zone_path(spark, root, "quarantine", "messages"))
     return decoded.select(
         "msg_id", "topic", "ts", "request_id", "id_location", "request_time", "status", "parse_ok", "accepted"
     )
