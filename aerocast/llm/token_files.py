@@ -26,9 +26,11 @@ import re
 import struct
 import zlib
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,19 +43,23 @@ END_ID = 0
 #: A segment is closed at this many ids; only a longer single document makes a larger one.
 SEGMENT_IDS = 1 << 20
 SEGMENTS_PER_FILE = 64
+DOCS_AT_ONCE = 1000
 #: Distinct text pieces whose ids a task remembers.
-PIECES_KEPT = 400_000
+PIECES_KEPT = 600_000
 
-#: A blank after visible text always starts a new token, and so does a mark after a plain letter.
-_CUT = re.compile(r"(?<=\S)(?= )")
-_MARKED = re.compile(r"( ?[A-Za-z]+)([.,;:!?\n|][\s\S]*)")
+#: Texts are cut before blanks, line feeds, dots and commas. That keeps tokens whole unless white
+#: space comes before a blank or line feed, or anything but a letter or digit before a mark.
+_CUTS = (" ", "\n", ".", ",")
+_UNSAFE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}][ \n]|[^\p{L}\p{N}][.,]|\x01"
+#: In such texts, cuts are made only at blanks after visible text.
+_SAFE_CUT = re.compile(r"(?<=\S)(?= )")
 
 
 class PieceEncoder:
-    """Token ids of texts; every distinct piece goes through the tokenizer once.
+    """Token ids of texts; every distinct piece of text goes through the tokenizer once.
 
-    The byte-level tokenizer never joins text across the start of a word, so
-    the ids of a text are those of its words in a row.
+    The byte-level tokenizer splits text into words and marks first and never
+    joins two of them, so the ids of a text are those of its pieces in a row.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -67,53 +73,43 @@ class PieceEncoder:
         self.ids = np.zeros(1 << 16, np.uint32)
         self.first, self.count = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)
         self.used = 0
+        self._learn([""])
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each text closed by the end id, and the length of each."""
         if len(self.known) > PIECES_KEPT:
             self.clear()
-        pieces, ends = [], []
-        for text in texts:
-            pieces += self._pieces(text)
-            pieces.append(None)
-            ends.append(len(pieces))
-        self._learn(set(pieces) - self.known.keys() - {None})
-        at = np.fromiter(map(self.known.get, pieces, [0] * len(pieces)), np.int64, len(pieces)) if self.known else np.zeros(len(pieces), np.int64)
-        last = np.array(ends, np.int64) - 1
-        counts = self.count[at]
-        counts[last] = 1
-        before = np.cumsum(counts) - counts
-        source = np.repeat(self.first[at] - before, counts) + np.arange(counts.sum())
-        ids = self.ids[np.clip(source, 0, len(self.ids) - 1)]
-        ids[before[last]] = END_ID
-        return ids, np.diff(before[last] + 1, prepend=0)
+        pieces = self._pieces(texts.fill_null(""))
+        distinct = pieces.values.dictionary_encode()
+        words = distinct.dictionary.to_pylist()
+        at = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
+        if len(new := np.flatnonzero(at < 0)):
+            at[new] = len(self.known) + np.arange(len(new))
+            self._learn([words[i] for i in new])
+        at = at[distinct.indices.to_numpy()]
+        counts, first = self.count[at], self.first[at]
+        ends = np.cumsum(counts)
+        ids = self.ids[np.repeat(first - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)]
+        closes = np.append(0, ends)[pieces.offsets.to_numpy()[1:]]
+        return np.insert(ids, closes, END_ID), np.diff(closes, prepend=0) + 1
 
     @staticmethod
-    def _pieces(text: str) -> list[str]:
-        words = text.split(" ")
-        if "" in words or "\n " in text or any(w[-1].isspace() for w in words):
-            return _CUT.split(text) if text else []
-        return words[:1] + [" " + w for w in words[1:]]
-
-    def _learn(self, new: set[str]) -> None:
-        """Add pieces; those of a plain word and what follows it are put together from both."""
-        split = {p: m.groups() for p in new if (m := _MARKED.fullmatch(p))}
-        whole = list((new - split.keys() | {x for pair in split.values() for x in pair}) - self.known.keys())
-        if whole:
-            got = self.tokenizer.encode(whole, is_pretokenized=True, add_special_tokens=False)
-            counts = np.bincount(np.array(got.word_ids, np.int64), minlength=len(whole))
-            self._add(whole, np.array(got.ids, np.uint32), counts)
-        if split:
-            ids, counts = [], []
-            for word, rest in split.values():
-                for x in (word, rest):
-                    k = self.known[x]
-                    ids.append(self.ids[self.first[k] : self.first[k] + self.count[k]])
-                counts.append(len(ids[-1]) + len(ids[-2]))
-            self._add(list(split), np.concatenate(ids), np.array(counts))
-
-    def _add(self, pieces: list[str], ids: np.ndarray, counts: np.ndarray) -> None:
-        n = len(self.known)
+    def _pieces(texts: pa.Array) -> pa.ListArray:
+        unsafe = pc.match_substring_regex(texts, _UNSAFE)
+        marked = pc.if_else(unsafe, "", texts)
+        for mark in _CUTS:
+            marked = pc.replace_substring(marked, mark, "\x01" + mark)
+        pieces = pc.split_pattern(marked, "\x01")
+        if not pc.any(unsafe).as_py():
+            return pieces
+        odd = pa.array([_SAFE_CUT.split(t) for t in texts.filter(unsafe).to_pylist()], pieces.type)
+        both, rank = pa.concat_arrays([pieces, odd]), np.cumsum(unsafe.to_numpy(zero_copy_only=False))
+        return both.take(pa.array(np.where(unsafe.to_numpy(zero_copy_only=False), len(texts) + rank - 1, np.arange(len(texts)))))
+
+    def _learn(self, pieces: list[str]) -> None:
+        got = self.tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
+        ids, n = np.array(got.ids, np.uint32), len(self.known)
+        counts = np.bincount(np.array(got.word_ids, np.int64), minlength=len(pieces))
         self.known.update(zip(pieces, range(n, n + len(pieces))))
         self.ids = _room(self.ids, self.used + len(ids))
         self.first, self.count = _room(self.first, n + len(pieces)), _room(self.count, n + len(pieces))
@@ -177,9 +173,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str) -> None:
             return pa.RecordBatch.from_arrays([pa.array([data], pa.binary())], ["segment"])
 
         for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
-                got, lengths = encoder.encode([t or "" for t in part.column("text").to_pylist()])
+            for start in range(0, batch.num_rows, DOCS_AT_ONCE):
+                part = batch.slice(start, DOCS_AT_ONCE)
+                got, lengths = encoder.encode(part.column("text"))
                 names += part.column("doc_id").to_pylist()
                 counts.append(lengths)
                 ids.append(got)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -42,7 +43,7 @@ def tokenizer():
 @given(st.lists(st.text(st.sampled_from(" \n\t.,'s|!aBé1_ 　日"), max_size=40), max_size=5))
 def test_pieces_give_the_ids_of_whole_texts(texts):
     whole, encoder = Tokenizer.from_file(tokenizer_path()), _encoder()
-    got, counts = encoder.encode(texts)
+    got, counts = encoder.encode(pa.array(texts, pa.string()))
     assert got.tolist() == [i for t in texts for i in [*whole.encode(t, add_special_tokens=False).ids, 0]]
     assert counts.sum() == len(got) and len(counts) == len(texts)
 
