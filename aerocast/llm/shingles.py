@@ -33,9 +33,8 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").lower().split()
 
 
-def shingles(text: str | None, width: int = WIDTH) -> np.ndarray:
-    """Sorted distinct hashes of every ``width`` words in a row; a shorter text is one shingle, an empty one none."""
-    parts = words(text)
+def windows(parts: list[bytes], width: int = WIDTH) -> np.ndarray:
+    """A hash of every ``width`` words in a row, in the order of the text; fewer words make one window."""
     if not parts:
         return np.zeros(0, np.uint64)
     data = np.frombuffer(b" ".join(parts), np.uint8).astype(np.uint64) + np.uint64(1)
@@ -50,7 +49,12 @@ def shingles(text: str | None, width: int = WIDTH) -> np.ndarray:
     down = _DOWN[starts % _STEP]
     if len(data) > _STEP:
         down = down * _powers(pow(pow(_BASE, _STEP, 1 << 64), -1, 1 << 64), len(data) // _STEP + 1)[starts // _STEP]
-    return np.unique(mix((sums[ends] - sums[starts]) * down))
+    return mix((sums[ends] - sums[starts]) * down)
+
+
+def shingles(text: str | None, width: int = WIDTH) -> np.ndarray:
+    """Sorted distinct hashes of every ``width`` words in a row; a shorter text is one shingle, an empty one none."""
+    return np.unique(windows(words(text), width))
 
 
 def shared(a: np.ndarray, b: np.ndarray) -> int:
