@@ -29,6 +29,12 @@ PERCENT = 75
 
 #: Bits in the filter of documents worth reading again. It is 8 MB whatever the input.
 FILTER_BITS = 1 << 26
+#: Tables with at most so many documents compare all of them; larger ones compare each with the
+#: most central document.
+SMALL_TABLE = 16
+#: Of the 48 MinHashes, the least that candidates must share. Sets of similarity 0.75 share 36 on
+#: average, and fewer than 22 once in 100,000 times.
+LEAST_EQUAL = 22
 _SHINGLES_AT_ONCE = 1 << 14
 
 
@@ -36,8 +42,9 @@ def _factors() -> np.ndarray:
     return mix(np.arange(1, 2 * GROUPS * GROUP_HASHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
 
-def minhash_groups(hashes: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    """One 64-bit value for each hash group of a shingle set, those of the first collection first."""
+def minhash_groups(hashes: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One 64-bit value for each hash group of a shingle set, those of the first collection first,
+    and a byte of each MinHash, packed into 64-bit values."""
     lowest = np.full(len(factors), np.iinfo(np.uint64).max, np.uint64)
     for start in range(0, len(hashes), _SHINGLES_AT_ONCE):
         part = hashes[start : start + _SHINGLES_AT_ONCE]
@@ -46,11 +53,11 @@ def minhash_groups(hashes: np.ndarray, factors: np.ndarray) -> np.ndarray:
     value = np.zeros(len(grouped), np.uint64)
     for column in grouped.T:
         value = mix(value ^ column)
-    return value
+    return value, mix(lowest).astype(np.uint8).view(np.uint64)
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles``, two hashes of the whole shingle set, and its groups (``left``, ``right``)."""
+    """``doc_id``, ``n_shingles``, two hashes of the whole shingle set, its groups (``left``, ``right``) and ``marks`` of all MinHashes."""
     factors = _factors()
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,18 +65,18 @@ def signatures(docs: DataFrame) -> DataFrame:
             rows = []
             for text in batch.column("text"):
                 found = shingles(text.as_py())
-                groups = minhash_groups(found, factors).view(np.int64) if len(found) else np.zeros(0, np.int64)
+                groups, marks = (x.view(np.int64) for x in minhash_groups(found, factors)) if len(found) else [np.zeros(0, np.int64)] * 2
                 both = np.array([found.sum(dtype=np.uint64), mix(found ^ np.uint64(len(found))).sum(dtype=np.uint64)]).view(np.int64)
-                rows.append((len(found), *both.tolist(), groups[:GROUPS], groups[GROUPS:]))
-            size, one, two, left, right = zip(*rows) if rows else [[]] * 5
+                rows.append((len(found), *both.tolist(), groups[:GROUPS], groups[GROUPS:], marks))
+            size, one, two, left, right, marks = zip(*rows) if rows else [[]] * 6
             groups = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(size, pa.int64()), pa.array(one, pa.int64()), pa.array(two, pa.int64()), pa.array(left, groups), pa.array(right, groups)],
-                ["doc_id", "n_shingles", "set_1", "set_2", "left", "right"],
+                [batch.column("doc_id"), pa.array(size, pa.int64()), pa.array(one, pa.int64()), pa.array(two, pa.int64()), pa.array(left, groups), pa.array(right, groups), pa.array(marks, groups)],
+                ["doc_id", "n_shingles", "set_1", "set_2", "left", "right", "marks"],
             )
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        sign, "doc_id long, n_shingles long, set_1 long, set_2 long, left array<long>, right array<long>"
+        sign, "doc_id long, n_shingles long, set_1 long, set_2 long, left array<long>, right array<long>, marks array<long>"
     )
 
 
@@ -79,6 +86,41 @@ def table_keys(sets: DataFrame) -> DataFrame:
     return left.select("node", "i", "x", F.posexplode("right").alias("j", "y")).select("node", F.xxhash64("i", "j", "x", "y").alias("key"))
 
 
+def equal_minhashes(a: str, b: str) -> F.Column:
+    """Number of equal bytes in two columns of ``marks``."""
+    equal = F.lit(0)
+    for k in range(2 * GROUPS * GROUP_HASHES // 8):
+        differs = F.col(a)[k].bitwiseXOR(F.col(b)[k])
+        for shift in (4, 2, 1):  # any set bit of a byte reaches its lowest
+            differs = differs.bitwiseOR(F.shiftrightunsigned(differs, shift))
+        equal = equal + 8 - F.bit_count(differs.bitwiseAND(F.lit(0x0101010101010101)))
+    return equal
+
+
+def candidates(sets: DataFrame) -> DataFrame:
+    """Pairs ``a`` < ``b`` of nodes that may be similar enough.
+
+    In a small table all nodes are compared. In a large one, which a text with
+    many edited copies makes, every node is compared with the most central
+    one: that which meets most others over all tables. It is the text that the
+    copies stem from, or the nearest to it, and the number of pairs stays in
+    proportion to the group.
+    """
+    keys = table_keys(sets)
+    met = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    tables = stored(keys.join(met, "key"), "tables")
+    central = tables.groupBy("node").agg(F.sum("size").alias("meets"))
+    large = tables.where(F.col("size") > SMALL_TABLE).join(central, "node")
+    centres = large.groupBy("key").agg(F.max(F.struct("meets", "node"))["node"].alias("centre"))
+    stars = large.join(centres, "key").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
+    small = tables.where(F.col("size") <= SMALL_TABLE)
+    rest = small.select("key", F.col("node").alias("a")).join(small.select("key", F.col("node").alias("b")), "key").select("a", "b")
+    pairs = stars.union(rest).where("a < b").distinct()
+    marks_a, marks_b = sets.select(F.col("node").alias("a"), F.col("marks").alias("marks_a")), sets.select(F.col("node").alias("b"), F.col("marks").alias("marks_b"))
+    likely = pairs.join(marks_a, "a").join(marks_b, "b").where(equal_minhashes("marks_a", "marks_b") >= LEAST_EQUAL)
+    return stored(likely.select("a", "b"), "pairs")
+
+
 def verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``: doc_id) whose shingle sets are similar enough."""
     spark = docs.sparkSession
@@ -126,10 +168,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs`` (``doc_id``, ``text``).
 
     Documents with the same shingle set are one node from the start, so a
-    group of exact copies costs as much as one document. In each table, every
-    node is first compared with the lowest and the highest node. Nodes of a
-    table that are still in different components are then all compared, so no
-    link between candidates is lost.
+    group of exact copies costs as much as one document. ``candidates`` tells
+    which nodes are compared.
 
     A text of fewer than five words is one shingle; one without words (or
     null) has none and no links. A row without ``doc_id`` can't be referred
@@ -138,23 +178,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """
     signed = stored(signatures(docs), "signatures")
     named = signed.where("doc_id is not null and n_shingles > 0")
-    sets = stored(named.groupBy("set_1", "set_2").agg(F.min("doc_id").alias("node"), F.first("left").alias("left"), F.first("right").alias("right")), "shingle_sets")
+    sets = stored(named.groupBy("set_1", "set_2").agg(F.min("doc_id").alias("node"), F.first("left").alias("left"), F.first("right").alias("right"), F.first("marks").alias("marks")), "shingle_sets")
 
-    keys = table_keys(sets)
-    met = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    tables = stored(keys.join(met, "key"), "tables")
-    near = tables.select(F.explode(F.array(F.struct(F.col("low").alias("a"), F.col("node").alias("b")), F.struct(F.col("node").alias("a"), F.col("high").alias("b")))).alias("p"))
-    tested = stored(near.select("p.a", "p.b").where("a < b").distinct(), "pairs")
-    links = stored(verified(docs, tested), "links")
-
-    # What the first comparison left apart, table by table.
-    found = connected_components(links)
-    parts = tables.select("key", "node").join(found, "node", "left").select("key", "node", F.coalesce("component", "node").alias("part"))
-    open_ = parts.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("key")
-    parts = stored(parts.join(open_, "key"), "open_tables")
-    a, b = parts.select("key", F.col("node").alias("a"), F.col("part").alias("part_a")), parts.select("key", F.col("node").alias("b"), F.col("part").alias("part_b"))
-    rest = stored(a.join(b, "key").where("a < b and part_a <> part_b").select("a", "b").distinct().join(tested, ["a", "b"], "left_anti"), "pairs")
-    links = links.union(stored(verified(docs, rest), "links"))
+    links = stored(verified(docs, candidates(sets)), "links")
 
     # Copies follow the node of their shingle set.
     same = named.join(sets.select("set_1", "set_2", "node"), ["set_1", "set_2"]).where("doc_id <> node").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
