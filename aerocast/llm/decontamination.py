@@ -30,8 +30,10 @@ def plain(text: str | None) -> str:
     return b" ".join((text or "").encode("utf-8", "surrogatepass").translate(_PLAIN).split()).decode("latin-1")
 
 
-def edit_distance(item: str, text: str) -> int:
-    """Fewest edits between ``item`` and any part of ``text`` (Myers 1999, with one long integer as bit vector)."""
+def edit_distance(item: str, text: str, whole: bool = False) -> int:
+    """Fewest edits between ``item`` and any part of ``text``, or the ``whole`` of it (Myers 1999, with one long integer as bit vector)."""
+    if not item:
+        return len(text) if whole else 0
     places: dict[str, int] = {}
     for i, c in enumerate(item):
         places[c] = places.get(c, 0) | 1 << i
@@ -44,10 +46,10 @@ def edit_distance(item: str, text: str) -> int:
         diagonal = (((equal & up) + up) ^ up) | equal
         more, less = down | ~(diagonal | up) & full, up & diagonal
         score += bool(more & last) - bool(less & last)
-        more, less = more << 1, less << 1
+        more, less = more << 1 | whole, less << 1
         up, down = (less | ~(across | more)) & full, more & across & full
         best = min(best, score)
-    return best
+    return score if whole else best
 
 
 class ItemSearch:

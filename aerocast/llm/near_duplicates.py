@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerocast.llm.components import connected_components
+from aerocast.llm.key_filter import rows_with_keys
 from aerocast.llm.shingles import mix, shared, shingles
 from aerocast.llm.tables import read_text_table, stored
 
@@ -27,8 +28,6 @@ GROUP_HASHES = 2
 #: Shared share of the union from which two documents are linked, in percent.
 PERCENT = 75
 
-#: Bits in the filter of documents worth reading again. It is 8 MB whatever the input.
-FILTER_BITS = 1 << 26
 #: Tables with at most so many documents compare all of them; larger ones compare each with the
 #: most central document.
 SMALL_TABLE = 16
@@ -97,8 +96,8 @@ def equal_minhashes(a: str, b: str) -> F.Column:
     return equal
 
 
-def candidates(sets: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of nodes that may be similar enough.
+def table_pairs(keys: DataFrame) -> DataFrame:
+    """Distinct pairs ``a`` < ``b`` of nodes that share a key (``key``, ``node``) and are worth comparing.
 
     In a small table all nodes are compared. In a large one, which a text with
     many edited copies makes, every node is compared with the most central
@@ -106,7 +105,6 @@ def candidates(sets: DataFrame) -> DataFrame:
     copies stem from, or the nearest to it, and the number of pairs stays in
     proportion to the group.
     """
-    keys = table_keys(sets)
     met = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     tables = stored(keys.join(met, "key"), "tables")
     central = tables.groupBy("node").agg(F.sum("size").alias("meets"))
@@ -115,38 +113,21 @@ def candidates(sets: DataFrame) -> DataFrame:
     stars = large.join(centres, "key").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
     small = tables.where(F.col("size") <= SMALL_TABLE)
     rest = small.select("key", F.col("node").alias("a")).join(small.select("key", F.col("node").alias("b")), "key").select("a", "b")
-    pairs = stars.union(rest).where("a < b").distinct()
+    return stars.union(rest).where("a < b").distinct()
+
+
+def candidates(sets: DataFrame) -> DataFrame:
+    """Pairs of nodes that meet in a table and share enough MinHashes."""
     marks_a, marks_b = sets.select(F.col("node").alias("a"), F.col("marks").alias("marks_a")), sets.select(F.col("node").alias("b"), F.col("marks").alias("marks_b"))
-    likely = pairs.join(marks_a, "a").join(marks_b, "b").where(equal_minhashes("marks_a", "marks_b") >= LEAST_EQUAL)
+    likely = table_pairs(table_keys(sets)).join(marks_a, "a").join(marks_b, "b").where(equal_minhashes("marks_a", "marks_b") >= LEAST_EQUAL)
     return stored(likely.select("a", "b"), "pairs")
 
 
 def verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``: doc_id) whose shingle sets are similar enough."""
-    spark = docs.sparkSession
-    bit = F.pmod(F.xxhash64("node"), F.lit(FILTER_BITS))
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).select(bit.alias("bit"))
-    part = nodes.groupBy(F.expr("bitmap_bucket_number(bit + 1)").alias("part")).agg(F.expr("bitmap_construct_agg(bitmap_bit_position(bit + 1))").alias("bits"))
-    maps = {r.part: bytes(r.bits) for r in part.toLocalIterator()}
-    wanted = spark.sparkContext.broadcast(maps)
-
-    def in_filter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = max(map(len, wanted.value.values()), default=0)
-        for batch in batches:
-            bits = batch.column("bit").to_numpy()
-            keep = np.zeros(len(bits), bool)
-            for number in np.unique(bits // (8 * size) + 1) if size else ():
-                if number in wanted.value:
-                    mine = np.flatnonzero(bits // (8 * size) + 1 == number)
-                    at = bits[mine] % (8 * size)
-                    keep[mine] = np.frombuffer(wanted.value[number], np.uint8)[at // 8] >> (at % 8) & 1
-            yield batch.filter(pa.array(keep)).select(["node", "text"])
-
-    texts = stored(
-        docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string")).select("node", "text", bit.alias("bit"))
-        .mapInArrow(in_filter, "node long, text string").dropDuplicates(["node"]),
-        "candidate_texts",
-    )
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+    named = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string"))
+    texts = stored(rows_with_keys(named, "node", nodes).dropDuplicates(["node"]), "candidate_texts")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, one = None, None
@@ -168,8 +149,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs`` (``doc_id``, ``text``).
 
     Documents with the same shingle set are one node from the start, so a
-    group of exact copies costs as much as one document. ``candidates`` tells
-    which nodes are compared.
+    group of exact copies costs as much as one document. ``table_pairs``
+    tells which nodes are compared.
 
     A text of fewer than five words is one shingle; one without words (or
     null) has none and no links. A row without ``doc_id`` can't be referred
