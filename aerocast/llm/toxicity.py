@@ -45,16 +45,23 @@ class ToxicSpans:
         self.weights = np.zeros((4, BUCKETS))  # of the word, its ending, and the words before and after
         self.start, self.step = np.zeros(2), np.zeros((2, 2))
         self.scale = np.zeros(3)
-        parts = [words(t) for t in texts]
-        stems = [{w.strip(_MARKS) for w in p} for p in parts]
-        seen = [Counter(), Counter()]
-        for s, label in zip(stems, toxic):
-            seen[label].update(s)
-        docs = [max(1, toxic.count(k)) for k in (0, 1)]
-        bad = {w for w, n in seen[1].items() if w and n >= LEAST_DOCS and n / docs[1] >= LEAST_RATIO * (seen[0][w] + 0.5) / docs[0]}
-        self._fit_field(parts, toxic, bad)
+        self._fit_field(texts, toxic, self._toxic_words(texts, toxic))
         self._calibrate(texts, np.array(toxic, float))
 
+    @staticmethod
+    def _toxic_words(texts: list[str], toxic: list[int]) -> set[bytes]:
+        """Words that mark toxic documents. Only those of toxic documents are ever counted in others."""
+        stems = lambda label: ({w.strip(_MARKS) for w in words(t)} for t, k in zip(texts, toxic) if k == label)
+        seen: Counter = Counter()
+        for found in stems(1):
+            seen.update(found)
+        seen = Counter({w: n for w, n in seen.items() if w and n >= LEAST_DOCS})
+        others: Counter = Counter()
+        for found in stems(0):
+            others.update(found & seen.keys())
+        docs = [max(1, toxic.count(k)) for k in (0, 1)]
+        return {w for w, n in seen.items() if n / docs[1] >= LEAST_RATIO * (others[w] + 0.5) / docs[0]}
+
     def _features(self, parts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Feature buckets of all tokens laid out in chains, which cells hold a token, and the first chain of each text."""
         coded = pa.array([w for p in parts for w in p], pa.binary()).dictionary_encode()
@@ -97,13 +104,16 @@ class ToxicSpans:
         pairs = pairs / pairs.sum((2, 3), keepdims=True) * inside[:, 1:, None, None]
         return toxic, pairs.sum((0, 1))
 
-    def _fit_field(self, parts: list[list[bytes]], toxic: list[int], bad: set[bytes], rounds: int = 60) -> None:
-        """Gradient steps (with per-weight step sizes) on the chains with toxic tokens and as many others."""
-        marks = [np.array([label and w.strip(_MARKS) in bad for w in p], float) for p, label in zip(parts, toxic)]
-        cut = [(p[i : i + CHAIN], m[i : i + CHAIN]) for p, m in zip(parts, marks) for i in range(0, len(p), CHAIN)]
-        tagged = [c for c in cut if c[1].any()]
-        others = [c for c in cut if not c[1].any()]
-        chosen = tagged + others[:: max(1, len(others) // max(200, 2 * len(tagged)))]
+    def _fit_field(self, texts: list[str], toxic: list[int], bad: set[bytes], rounds: int = 60) -> None:
+        """Gradient steps (with per-weight step sizes) on the chains with toxic tokens and one other chain of each text."""
+        tagged, others = [], []
+        for text, label in zip(texts, toxic):
+            parts = words(text)
+            mark = np.array([label and w.strip(_MARKS) in bad for w in parts], float)
+            cut = [(parts[i : i + CHAIN], mark[i : i + CHAIN]) for i in range(0, len(parts), CHAIN)]
+            tagged += [c for c in cut if c[1].any()]
+            others += [c for c in cut if not c[1].any()][:1]
+        chosen = tagged + others
         if not tagged:
             self.start[1] = -8.0
             return
