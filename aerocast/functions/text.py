@@ -23,3 +23,8 @@ def parse_coordinate(c) -> Column:
     """Hand-typed coordinate text to DOUBLE: trimmed, a decimal comma read as a point."""
     c = F.regexp_replace(F.trim(_col(c)), ",", ".")
     return parse_point_decimal(c)
+
+
+def trim_space(col: str) -> Column:
+    """Text without any kind of white space at either end."""
+    return F.regexp_replace(col, r"(?U)^\s+|\s+$", "")

@@ -108,7 +108,7 @@ def aqi_response_fit(observed: DataFrame, samples: DataFrame) -> DataFrame:
         F.sum(F.col("x2") * F.col("y")).alias("s2y"),
         F.sum(F.col("y") * F.col("y")).alias("syy"),
     )
-    n = F.col("n").cast("double")
+    n = F.when(F.col("n") > 0, F.col("n").cast("double"))
     c11 = F.col("s11") - F.col("s1") * F.col("s1") / n
     c22 = F.col("s22") - F.col("s2") * F.col("s2") / n
     c12 = F.col("s12") - F.col("s1") * F.col("s2") / n
@@ -131,5 +131,5 @@ def aqi_response_fit(observed: DataFrame, samples: DataFrame) -> DataFrame:
         F.col("b1").alias("coef_prev"),
         F.col("b2").alias("coef_traffic"),
         F.col("n").cast("long").alias("n_rows"),
-        F.sqrt(F.greatest(sse, F.lit(0.0)) / F.col("n")).alias("rmse"),
+        F.when(F.col("b1").isNotNull(), F.sqrt(F.greatest(sse, F.lit(0.0)) / F.col("n"))).alias("rmse"),
     )

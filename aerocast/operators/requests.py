@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerocast.functions.text import parse_coordinate
+from aerocast.functions.text import parse_coordinate, trim_space
 from aerocast.functions.time import parse_stamp
 
 EXPECTED_REQUEST_STATUS = "START"
@@ -36,8 +36,8 @@ def location_dimension(locations: DataFrame) -> DataFrame:
         .select(
             "id_location",
             "line_no",
-            F.trim("localita").alias("localita"),
-            F.trim("prov").alias("prov"),
+            trim_space("localita").alias("localita"),
+            trim_space("prov").alias("prov"),
             parse_coordinate("lat").alias("lat"),
             parse_coordinate("lon").alias("lon"),
         )

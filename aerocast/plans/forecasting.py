@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,42 +54,27 @@ def computed_forecasts(
 def aqi_forecast_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Forecast every acceptable request and store one prediction per request.
 
-    Predictions go to ``<store>/predictions`` and rejects, with their reason,
-    to ``<store>/forecast_rejects``, both partitioned by request date and
-    written by partition overwrite, so a rerun on the same input stores each
-    prediction once.  Returns the stored predictions.
+    Every request has one outcome in ``<store>/outcomes``, partitioned by
+    request date: its prediction, or the reason why there is none.  A rerun
+    replaces the outcomes of the dates it covers, so a request that was
+    rejected for a missing document and is complete now has its prediction
+    only.  Returns the stored predictions.
     """
     prepare(spark)
     store = store or zone_path(spark, root, "forecast")
     predictions, exp_traffic = live_series()
     accepted = F.col("reason").isNull()
-    outcome = (
-        inputs(spark, root)
-        .select(
-            "request_id",
-            "id_location",
-            "request_time",
-            "reason",
-            F.when(accepted, predictions).alias("predictions"),
-            F.when(accepted, exp_traffic).alias("exp_traffic"),
-            F.coalesce(F.to_date("request_ts"), F.lit("1970-01-01").cast("date")).alias("request_date"),
-        )
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    outcome = inputs(spark, root).select(
+        "request_id",
+        "id_location",
+        "request_time",
+        "reason",
+        F.when(accepted, predictions).alias("predictions"),
+        F.when(accepted, exp_traffic).alias("exp_traffic"),
+        F.coalesce(F.to_date("request_ts"), F.lit("1970-01-01").cast("date")).alias("request_date"),
     )
-    try:
-        overwrite_partitions(
-            outcome.filter(F.col("reason").isNull()).select(*PREDICTION_COLUMNS, "request_date"),
-            f"{store}/predictions",
-            "request_date",
-        )
-        overwrite_partitions(
-            outcome.filter(F.col("reason").isNotNull()).select("request_id", "id_location", "reason", "request_date"),
-            f"{store}/forecast_rejects",
-            "request_date",
-        )
-    finally:
-        outcome.unpersist()
-    return read_back(spark, f"{store}/predictions").select(*PREDICTION_COLUMNS)
+    overwrite_partitions(outcome, f"{store}/outcomes", "request_date")
+    return read_back(spark, f"{store}/outcomes", outcome.schema).filter(accepted).select(*PREDICTION_COLUMNS)
 
 
 def forecast_rejects(spark: SparkSession, root: str) -> DataFrame:

@@ -66,18 +66,18 @@ def weather_doc_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def request_log_clean(spark: SparkSession, root: str) -> DataFrame:
-    """Deduplicate and route the request log; accepted and rejected rows are stored apart."""
+    """Deduplicate and route the request log; each is stored once, with its route (accepted or rejected)."""
     prepare(spark)
     t = Tables(spark, root)
     clean = clean_requests(t.requests, t.locations).select(
         "request_id", "id_location", "request_ts", "arrival_ts", "status_ok", "known_location", "reason"
     )
-    path = zone_path(spark, root, "requests")
+    path = zone_path(spark, root, "request_log")
     dated = clean.withColumn("request_date", F.coalesce(F.to_date("request_ts"), F.lit("1970-01-01").cast("date")))
     overwrite_partitions(
         dated.withColumn("route", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")),
         path,
-        ["route", "request_date"],
+        "request_date",
     )
     return read_back(spark, path).select(
         "request_id", "id_location", "request_ts", "arrival_ts", "status_ok", "known_location", "reason"

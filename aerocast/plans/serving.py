@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from aerocast.functions.time import parse_stamp
 from aerocast.operators import cache as C
@@ -11,7 +12,7 @@ from aerocast.operators.requests import start_requests
 from aerocast.plans.forecasting import computed_forecasts
 from aerocast.session import prepare
 from aerocast.sources.tables import Tables
-from aerocast.sources.zones import read_back, zone_path
+from aerocast.sources.zones import read_stored, zone_path
 
 RESPONSE_COLUMNS = [
     "request_id", "id_location", "request_time", "status", "source", "predictions", "exp_traffic",
@@ -121,6 +122,13 @@ def latest_prediction_merge(spark: SparkSession, root: str) -> DataFrame:
         F.col("request_id").alias("ref_id"),
         "predictions",
     )
-    path = zone_path(spark, root, "serving", "latest_prediction")
-    merge_latest(stored, computed).write.mode("overwrite").parquet(path)
-    return read_back(spark, path)
+    path = zone_path(spark, root, "serving", "latest_predictions")
+    merged = merge_latest(stored, computed)
+    # Each merge makes a new version from the newest one, which readers can go on using.
+    versioned = StructType([*merged.schema.fields, StructField("version", LongType())])
+    table, version = read_stored(spark, path, versioned), 0
+    if table is not None:
+        version = table.agg(F.max("version")).first()[0] or 0
+        merged = merge_latest(table.filter(F.col("version") == version).drop("version"), merged)
+    merged.write.mode("overwrite").parquet(f"{path}/version={version + 1}")
+    return spark.read.schema(merged.schema).parquet(f"{path}/version={version + 1}")

@@ -1,8 +1,8 @@
 """Storage jobs: the raw zone, the prepared zone and the traffic history table.
 
-All writes are idempotent: raw and prepared tables replace exactly the
-partitions they write (by request date), and the history table appends only
-samples whose ``sample_id`` it does not hold yet.
+All writes are idempotent: the prepared tables replace exactly the partitions
+they write (by request date); the raw and history tables append only documents
+and samples whose id they do not hold yet.
 """
 
 from __future__ import annotations
@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from aerocast.functions.time import add_hours, floor_hour, parse_hour_key, parse_stamp, weekday_name
 from aerocast.operators import documents as D
@@ -20,7 +19,7 @@ from aerocast.operators.weather import FORECAST_HOURS, HORIZON_HOURS
 from aerocast.session import prepare
 from aerocast.sources.schemas import PREPARED_WEATHER
 from aerocast.sources.tables import Tables
-from aerocast.sources.zones import overwrite_partitions, read_back, zone_path
+from aerocast.sources.zones import append_new, overwrite_partitions, read_back, zone_path
 
 _UNDATED = "1970-01-01"
 
@@ -33,8 +32,8 @@ def write_raw_zone(spark: SparkSession, root: str, out: str) -> None:
     """Store every landed document of the three feeds under ``out/<feed>``, by request date."""
     t = Tables(spark, root)
     for feed, docs in (("traffic", t.traffic_docs), ("air", t.air_docs), ("weather", t.weather_docs)):
-        overwrite_partitions(
-            docs.withColumn("request_date", F.to_date(parse_stamp("request_time"))), f"{out}/{feed}", "request_date"
+        append_new(
+            docs.withColumn("request_date", F.to_date(parse_stamp("request_time"))), f"{out}/{feed}", "doc_id", "request_date"
         )
 
 
@@ -176,14 +175,6 @@ def prepared_zone_scan(spark: SparkSession, root: str) -> DataFrame:
     return prepared_weather_scan(spark, f"{out}/weather")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 def history_samples(traffic_history: DataFrame) -> DataFrame:
     """Landed samples to history rows: one per ``sample_id``, parsed time and hour, speeds."""
     ts = parse_stamp("request_time")
@@ -200,10 +191,7 @@ def history_samples(traffic_history: DataFrame) -> DataFrame:
 
 def append_history(spark: SparkSession, samples: DataFrame, path: str) -> None:
     """Append samples the table does not hold yet (by sample_date and sample_id)."""
-    if _exists(spark, path):
-        held = spark.read.parquet(path).select("sample_date", "sample_id")
-        samples = samples.join(held, ["sample_date", "sample_id"], "left_anti")
-    samples.write.mode("append").partitionBy("sample_date").parquet(path)
+    append_new(samples, path, "sample_id", "sample_date")
 
 
 def traffic_history_append(spark: SparkSession, root: str) -> DataFrame:

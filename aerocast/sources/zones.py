@@ -11,6 +11,9 @@ import hashlib
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from aerocast.session import work_path
 
@@ -30,13 +33,36 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: str | list[str]
     """Replace exactly the partitions present in ``df``: rerunning the same input is idempotent."""
     cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *[F.col(c) for c in cols])
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*cols)
         .parquet(path)
     )
 
 
+def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The table at ``path``, or None while nothing has been stored there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def append_new(df: DataFrame, path: str, key: str, partition_by: str) -> None:
+    """Append the rows whose ``key`` their partition of the table lacks, so nothing stored is lost or repeated.
+
+    Rows without a date have a partition of their own.
+    """
+    held = read_stored(df.sparkSession, path, df.schema)
+    if held is not None:
+        held = held.select(F.col(key).alias("_key"), F.col(partition_by).alias("_part"))
+        df = df.join(held, F.col(key).eqNullSafe(F.col("_key")) & F.col(partition_by).eqNullSafe(F.col("_part")), "left_anti")
+    df.hint("rebalance", F.col(partition_by)).write.mode("append").partitionBy(partition_by).parquet(path)
+
+
 def read_back(spark: SparkSession, path: str, schema=None) -> DataFrame:
     reader = spark.read
     if schema is not None:

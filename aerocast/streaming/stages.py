@@ -78,7 +78,7 @@ def ingest_batch(tables: Tables, raw_root: str):
                 .partitionBy("request_date")
                 .parquet(f"{raw_root}/{feed}/batch={batch_id}")
             )
-        encode_status(rows, "GREAT").write.mode("overwrite").parquet(f"{raw_root}/messages/batch={batch_id}")
+        encode_status(rows, F.col("status")).write.mode("overwrite").parquet(f"{raw_root}/messages/batch={batch_id}")
         rows.unpersist()
         starts.unpersist()
 
