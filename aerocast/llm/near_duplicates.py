@@ -103,7 +103,8 @@ def table_pairs(keys: DataFrame) -> DataFrame:
     many edited copies makes, every node is compared with the most central
     one: that which meets most others over all tables. It is the text that the
     copies stem from, or the nearest to it, and the number of pairs stays in
-    proportion to the group.
+    proportion to the group. Two nodes that are alike but both far from it can
+    be missed there, if they meet in no small table.
     """
     met = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     tables = stored(keys.join(met, "key"), "tables")
