@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerocast.llm.components import connected_components
+from aerocast.llm.crowds import linked_within, paired_blocks
 from aerocast.llm.key_filter import rows_with_keys
 from aerocast.llm.shingles import mix, shared, shingles
 from aerocast.llm.tables import read_text_table, stored
@@ -28,8 +29,8 @@ GROUP_HASHES = 2
 #: Shared share of the union from which two documents are linked, in percent.
 PERCENT = 75
 
-#: Tables with at most so many documents compare all of them; larger ones compare each with the
-#: most central document.
+#: Tables with at most so many documents compare them pair by pair; larger ones compare each with
+#: the most central document first and what that leaves apart in blocks.
 SMALL_TABLE = 16
 #: Of the 48 MinHashes, the least that candidates must share. Sets of similarity 0.75 share 36 on
 #: average, and fewer than 22 once in 100,000 times.
@@ -96,31 +97,38 @@ def equal_minhashes(a: str, b: str) -> F.Column:
     return equal
 
 
-def table_pairs(keys: DataFrame) -> DataFrame:
-    """Distinct pairs ``a`` < ``b`` of nodes that share a key (``key``, ``node``) and are worth comparing.
+def hash_tables(keys: DataFrame) -> DataFrame:
+    """``key``, ``node`` and ``size`` of every table that more than one node is in."""
+    met = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    return stored(keys.join(met, "key"), "tables")
+
+
+def crowds(tables: DataFrame) -> DataFrame:
+    """The nodes of large tables by their ``centre``.
 
-    In a small table all nodes are compared. In a large one, which a text with
-    many edited copies makes, every node is compared with the most central
-    one: that which meets most others over all tables. It is the text that the
-    copies stem from, or the nearest to it, and the number of pairs stays in
-    proportion to the group. Two nodes that are alike but both far from it can
-    be missed there, if they meet in no small table.
+    The centre of a table is the node that meets most others over all tables:
+    the text that many copies stem from, or the nearest to it. The tables of a
+    group of copies mostly share one, so its nodes are listed once or a few
+    times instead of once for each table.
     """
-    met = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    tables = stored(keys.join(met, "key"), "tables")
     central = tables.groupBy("node").agg(F.sum("size").alias("meets"))
     large = tables.where(F.col("size") > SMALL_TABLE).join(central, "node")
     centres = large.groupBy("key").agg(F.max(F.struct("meets", "node"))["node"].alias("centre"))
-    stars = large.join(centres, "key").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
+    return stored(large.join(centres, "key").select("centre", "node").distinct(), "crowds")
+
+
+def table_pairs(tables: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Distinct pairs ``a`` < ``b``: all within the small tables, each node with its centre in the large ones."""
+    stars = crowded.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
     small = tables.where(F.col("size") <= SMALL_TABLE)
     rest = small.select("key", F.col("node").alias("a")).join(small.select("key", F.col("node").alias("b")), "key").select("a", "b")
     return stars.union(rest).where("a < b").distinct()
 
 
-def candidates(sets: DataFrame) -> DataFrame:
-    """Pairs of nodes that meet in a table and share enough MinHashes."""
+def candidates(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of ``pairs`` that share enough MinHashes."""
     marks_a, marks_b = sets.select(F.col("node").alias("a"), F.col("marks").alias("marks_a")), sets.select(F.col("node").alias("b"), F.col("marks").alias("marks_b"))
-    likely = table_pairs(table_keys(sets)).join(marks_a, "a").join(marks_b, "b").where(equal_minhashes("marks_a", "marks_b") >= LEAST_EQUAL)
+    likely = pairs.join(marks_a, "a").join(marks_b, "b").where(equal_minhashes("marks_a", "marks_b") >= LEAST_EQUAL)
     return stored(likely.select("a", "b"), "pairs")
 
 
@@ -146,12 +154,20 @@ def verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return first.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
+def crowd_links(docs: DataFrame, sets: DataFrame, crowded: DataFrame, links: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` that join what ``links`` leaves apart within a crowd; see ``crowds.paired_blocks``."""
+    blocks = stored(paired_blocks(crowded, connected_components(links), sets.select("node", "n_shingles")), "blocks")
+    named = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string"))
+    texts = rows_with_keys(named, "node", blocks.select("node")).dropDuplicates(["node"])
+    return linked_within(blocks.join(texts, "node"), PERCENT)
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs`` (``doc_id``, ``text``).
 
     Documents with the same shingle set are one node from the start, so a
-    group of exact copies costs as much as one document. ``table_pairs``
-    tells which nodes are compared.
+    group of exact copies costs as much as one document. All nodes that meet
+    in a table are compared, unless they are linked through others already.
 
     A text of fewer than five words is one shingle; one without words (or
     null) has none and no links. A row without ``doc_id`` can't be referred
@@ -160,9 +176,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """
     signed = stored(signatures(docs), "signatures")
     named = signed.where("doc_id is not null and n_shingles > 0")
-    sets = stored(named.groupBy("set_1", "set_2").agg(F.min("doc_id").alias("node"), F.first("left").alias("left"), F.first("right").alias("right"), F.first("marks").alias("marks")), "shingle_sets")
+    sets = stored(named.groupBy("set_1", "set_2").agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("left").alias("left"), F.first("right").alias("right"), F.first("marks").alias("marks")), "shingle_sets")
 
-    links = stored(verified(docs, candidates(sets)), "links")
+    tables = hash_tables(table_keys(sets))
+    crowded = crowds(tables)
+    links = stored(verified(docs, candidates(sets, table_pairs(tables, crowded))), "links")
+    links = links.union(stored(crowd_links(docs, sets, crowded, links), "crowd_links"))
 
     # Copies follow the node of their shingle set.
     same = named.join(sets.select("set_1", "set_2", "node"), ["set_1", "set_2"]).where("doc_id <> node").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))

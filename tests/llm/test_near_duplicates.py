@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from aerocast.llm import crowds
 from aerocast.llm.components import connected_components
 from aerocast.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
 from aerocast.llm.shingles import shingles
@@ -70,6 +71,30 @@ def test_groups_match_all_pairs(spark):
     assert sorted(r.doc_id for r in left.collect() if r.doc_id is not None) == sorted(set(want.values()))
 
 
+def test_large_group_of_edited_copies_loses_no_link(spark, monkeypatch):
+    """Copies far from the text they stem from are linked with each other, also across blocks."""
+    monkeypatch.setattr(crowds, "BLOCK_WEIGHT", 40 * crowds.LEAST_WEIGHT)
+    rng = random.Random(6)
+    base = [f"w{i}" for i in range(120)]
+    texts = []
+    for _ in range(60):
+        copy = list(base)
+        for at in rng.sample(range(120), rng.randrange(9)):
+            copy[at] = f"x{rng.randrange(10**6)}"
+        texts.append(" ".join(copy))
+        for _ in range(rng.randrange(4)):
+            again = list(copy)
+            for at in rng.sample(range(120), rng.randrange(4)):
+                again[at] = f"y{rng.randrange(10**6)}"
+            texts.append(" ".join(again))
+    sets = dict(enumerate(map(plain_set, texts)))
+    links = [(i, j) for i in sets for j in sets if i < j and 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j])]
+    want = plain_components(sets, links)
+    got = near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == want
+    assert 3 < len(set(want.values())) < len(texts)
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
