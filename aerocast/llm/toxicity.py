@@ -105,14 +105,15 @@ class ToxicSpans:
         return toxic, pairs.sum((0, 1))
 
     def _fit_field(self, texts: list[str], toxic: list[int], bad: set[bytes], rounds: int = 60) -> None:
-        """Gradient steps (with per-weight step sizes) on the chains with toxic tokens and one other chain of each text."""
+        """Gradient steps (with per-weight step sizes) on the chains with toxic tokens and one other chain from anywhere in each text."""
         tagged, others = [], []
         for text, label in zip(texts, toxic):
             parts = words(text)
             mark = np.array([label and w.strip(_MARKS) in bad for w in parts], float)
             cut = [(parts[i : i + CHAIN], mark[i : i + CHAIN]) for i in range(0, len(parts), CHAIN)]
             tagged += [c for c in cut if c[1].any()]
-            others += [c for c in cut if not c[1].any()][:1]
+            if clean := [c for c in cut if not c[1].any()]:
+                others.append(clean[zlib.crc32(text.encode("utf-8", "surrogatepass")) % len(clean)])
         chosen = tagged + others
         if not tagged:
             self.start[1] = -8.0
