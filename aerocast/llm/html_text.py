@@ -18,6 +18,8 @@ from aerocast.llm.tables import read_text_table
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = set("head script style template noscript datalist iframe object svg canvas audio video select textarea title".split())
+#: What may stand in a head; anything else ends it.
+IN_HEAD = set("head base basefont bgsound link meta title noscript noframes style script template".split())
 #: Blocks with an empty line around them, and those that only start a new line.
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure article section".split())
 BLOCKS = SPACED | set("html body div nav header footer main aside form fieldset address li dt dd tr caption hr figcaption details summary thead tbody tfoot td th".split())
@@ -62,6 +64,8 @@ class TreeBuilder(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "html":
             return
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self.open.pop()
         closes, walls = IMPLIED.get(tag, (set(), set()))
         if tag in BLOCKS and tag not in IMPLIED:
             closes, walls = {"p"}, _WALLS
@@ -96,6 +100,8 @@ class TreeBuilder(HTMLParser):
             for selectors, rule in _RULE.findall(data):
                 if _NOT_SHOWN.search(rule):
                     self.hidden |= {s.strip().lower() for s in selectors.split(",") if _SIMPLE.fullmatch(s.strip())}
+        elif self.open[-1].tag == "head" and data.strip():
+            self.open.pop()
         self.open[-1].children.append(data)
 
     def shows(self, e: Element) -> bool:

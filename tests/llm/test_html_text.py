@@ -16,6 +16,8 @@ CASES = {
     "a &amp; b &lt;c&gt; &copy;<script>var t='</p>';</script>": "a & b <c> ©",
     "</div></p>text</table><td>cell": "text\ncell",
     "<div>a</div><div>b</div><img alt=picture>": "a\nb\npicture",
+    "<head><title>T</title><p>Hello": "Hello",
+    "<head><meta charset=utf-8>\n<style>p{}</style> Hello <b>you</b>": "Hello you",
     "": "",
     "   ": "",
 }
