@@ -27,6 +27,11 @@ def parse_stamp(c) -> Column:
     return F.when(c.rlike(STAMP_PATTERN), c.try_cast("timestamp_ntz"))
 
 
+def stamp_date(c) -> Column:
+    """The date of a stamp, which names the partition of its row; 1970-01-01 for unreadable stamps."""
+    return F.coalesce(F.to_date(parse_stamp(c)), F.lit("1970-01-01").cast("date"))
+
+
 def floor_hour(ts) -> Column:
     """Truncate a ``TIMESTAMP_NTZ`` to its hour without any zone conversion."""
     ts = _col(ts)

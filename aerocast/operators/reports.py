@@ -8,7 +8,7 @@ location holding a large share of requests from landing in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerocast.functions.aqi import BAND_CUTS, aqi_band, band_colour
@@ -180,3 +180,35 @@ def band_changes(forecasts: DataFrame) -> DataFrame:
         "band_before",
         "band_after",
     )
+
+
+#: The two worst bands, which alerts are sent for.
+ALERT_BANDS = (N_BANDS - 2, N_BANDS - 1)
+
+
+def owned_hours(forecasts: DataFrame) -> DataFrame:
+    """Overlapping forecasts of a location, each cut to the hours before the next one starts.
+
+    All forecasts are equally long, so the newest one that covers an hour is
+    the last to start at or before it. One forecast for each starting hour is
+    left before they are put in order, however many requests a location has.
+    """
+    newest = Window.partitionBy("id_location", "h0").orderBy(parse_stamp("request_time").desc(), F.col("request_id").desc())
+    kept = forecasts.withColumn("_rank", F.row_number().over(newest)).where("_rank = 1").drop("_rank")
+    following = F.lead("h0").over(Window.partitionBy("id_location").orderBy("h0"))
+    until = F.timestamp_diff("HOUR", F.col("h0"), F.col("_next")).cast("int")
+    length = F.size("predictions")
+    return kept.withColumn("_next", following).withColumn(
+        "predictions", F.slice("predictions", F.lit(1), F.least(length, F.coalesce(until, length)))
+    ).drop("_next")
+
+
+def alert_summary(forecasts: DataFrame) -> DataFrame:
+    """Per location and day: hours in each of the two worst bands, and the first of them (null without any)."""
+    hours = owned_hours(forecasts).select("id_location", "h0", F.posexplode("predictions").alias("step", "aqi"))
+    rows = hours.select("id_location", add_hours("h0", F.col("step").cast("int")).alias("hour"), aqi_band("aqi").alias("band"))
+    count = lambda band: F.count_if(F.col("band") == band).alias(f"band{band}_hours")
+    return rows.groupBy("id_location", F.to_date("hour").alias("valid_date")).agg(
+        *[count(band) for band in ALERT_BANDS],
+        F.min(F.when(F.col("band").isin(*ALERT_BANDS), F.col("hour"))).alias("first_alert_hour"),
+    )

@@ -65,3 +65,8 @@ def display_time(spark: SparkSession, root: str) -> DataFrame:
 def band_change_hours(spark: SparkSession, root: str) -> DataFrame:
     """Hours at which each forecast crosses into another severity band, for alerts."""
     return R.band_changes(computed_forecasts(spark, root))
+
+
+def location_alert_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per location and day, the hours forecast in the two worst bands, to rank where alerts go out."""
+    return R.alert_summary(computed_forecasts(spark, root))

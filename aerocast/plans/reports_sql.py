@@ -67,7 +67,20 @@ FROM (
 WHERE band_before <> band_after
 """
 
+LOCATION_ALERT_SUMMARY = FORECAST_BASE + r"""
+SELECT id_location, CAST(hour AS DATE) AS valid_date, count(*) FILTER (WHERE aqi > 150 AND aqi <= 200) AS band4_hours,
+       count(*) FILTER (WHERE aqi > 200) AS band5_hours, min(hour) FILTER (WHERE aqi > 150) AS first_alert_hour
+FROM (
+  SELECT a.id_location, a.h0 + s.step * INTERVAL 1 HOUR AS hour, s.aqi,
+         row_number() OVER (PARTITION BY a.id_location, a.h0 + s.step * INTERVAL 1 HOUR
+                            ORDER BY a.request_ts DESC, a.request_id DESC) AS rn
+  FROM series s JOIN acc a USING (request_id)
+)
+WHERE rn = 1 GROUP BY 1, 2
+"""
+
 __all__ = [
+    "LOCATION_ALERT_SUMMARY",
     "BAND_CHANGE_HOURS",
     "FORECAST_REPORT",
     "AQI_BAND",

@@ -9,15 +9,16 @@ under the session's checkpoint folder, and return what the sink holds.
 Watermarked operators emit a result only once it can no longer change.  A
 bounded input ends before the watermark passes its last windows, so the
 wrappers for the two windowed jobs also report, from the same operators
-applied as a batch, the windows still open when the input ended.
+applied as a batch, the windows that the last watermark had not passed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerocast.operators.messages import ACK_TOPIC, DISPATCH_TOPIC, decode_messages
+from aerocast.functions.time import stamp_date
+from aerocast.operators.messages import ACK_TIMEOUT_MINUTES, ACK_TOPIC, DISPATCH_TOPIC, decode_messages
 from aerocast.operators.reports import response_message
 from aerocast.operators.requests import accepted_requests, clean_requests
 from aerocast.plans.fetch_health import request_status
@@ -25,11 +26,11 @@ from aerocast.plans.serving import responses
 from aerocast.plans.storage import write_raw_zone
 from aerocast.session import fresh_path, prepare
 from aerocast.sources.tables import Tables
-from aerocast.sources.zones import zone_path
-from aerocast.streaming.common import batch_outputs, read_output, run_to_end, table_stream
-from aerocast.streaming.intake import cache_gate, routed_requests
+from aerocast.sources.zones import overwrite_partitions, zone_path
+from aerocast.streaming.common import batch_outputs, last_watermark_ms, read_output, run_to_end, table_stream
+from aerocast.streaming.intake import gate_batch, intake_batch, routed_requests
 from aerocast.streaming.stages import accepted_on, forecast_batch, ingest_batch
-from aerocast.streaming.status import request_status_stream
+from aerocast.streaming.status import request_status_stream, status_batch
 from aerocast.streaming.volume import volume_batch, volume_stream, watermark_delay, with_window
 
 
@@ -46,13 +47,9 @@ def _source(spark, source, table):
 
 
 def intake_job(spark, source, locations, sink, checkpoint):
-    """Requests stream -> deduplicated, routed requests; rejects go to ``<sink>/rejected``."""
-    routed = routed_requests(_source(spark, source, "requests"), locations)
-    outputs = {
-        "accepted": lambda b: b.filter(F.col("reason").isNull()).drop("reason"),
-        "rejected": lambda b: b.filter(F.col("reason").isNotNull()),
-    }
-    return run_to_end(routed.writeStream.foreachBatch(batch_outputs(sink, outputs)), checkpoint, "request_intake")
+    """Requests stream -> each request once, routed; rejects go to ``<sink>/rejected``."""
+    requests = _source(spark, source, "requests")
+    return run_to_end(requests.writeStream.foreachBatch(intake_batch(locations, sink)), checkpoint, "request_intake")
 
 
 def stream_request_intake(spark: SparkSession, root: str) -> DataFrame:
@@ -64,12 +61,9 @@ def stream_request_intake(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gate_job(spark, source, locations, sink, checkpoint):
-    """Requests stream -> per-location reuse decision, kept in state across micro-batches."""
-    routed = routed_requests(_source(spark, source, "requests"), locations)
-    gated = cache_gate(routed.filter(F.col("reason").isNull()))
-    return run_to_end(
-        gated.writeStream.foreachBatch(batch_outputs(sink, {"gate": lambda b: b})), checkpoint, "cache_gate"
-    )
+    """Requests stream -> per-location reuse decision; each location's last miss is stored between micro-batches."""
+    requests = _source(spark, source, "requests")
+    return run_to_end(requests.writeStream.foreachBatch(gate_batch(locations, sink)), checkpoint, "cache_gate")
 
 
 def stream_cache_gate(spark: SparkSession, root: str) -> DataFrame:
@@ -80,10 +74,16 @@ def stream_cache_gate(spark: SparkSession, root: str) -> DataFrame:
     return read_output(spark, sink, "gate")
 
 
+def _still_open(query, time: Column) -> Column:
+    """True for results whose event time the last watermark of ``query`` has not passed."""
+    mark = last_watermark_ms(query)
+    return F.lit(True) if mark is None else F.unix_millis(time) >= F.lit(mark)
+
+
 def volume_job(spark, source, locations, sink, checkpoint):
     """Requests stream -> hourly counts per location, each window emitted once."""
-    timed = with_window(_source(spark, source, "requests"))
-    routed = routed_requests(timed, locations, event_time="window_ts", delay=watermark_delay())
+    timed = with_window(_source(spark, source, "requests")).withWatermark("window_ts", watermark_delay())
+    routed = routed_requests(timed.dropDuplicates(["request_id", "window_ts"]), locations)
     counts = volume_stream(routed.filter(F.col("reason").isNull()))
     return run_to_end(
         counts.writeStream.outputMode("append").foreachBatch(batch_outputs(sink, {"windows": lambda b: b})),
@@ -97,12 +97,11 @@ def stream_request_volume(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
     t = Tables(spark, root)
     sink, ckpt = _folders(spark, "request_volume")
-    volume_job(spark, root, t.locations, sink, ckpt)
+    query = volume_job(spark, root, t.locations, sink, ckpt)
     closed = read_output(spark, sink, "windows")
-    still_open = volume_batch(accepted_requests(clean_requests(t.requests, t.locations))).join(
-        closed.select("id_location", "window_start"), ["id_location", "window_start"], "left_anti"
-    )
-    return closed.unionByName(still_open)
+    rest = volume_batch(accepted_requests(clean_requests(t.requests, t.locations)))
+    rest = rest.where(_still_open(query, F.col("window_start").cast("timestamp")))
+    return closed.unionByName(rest.join(closed, ["id_location", "window_start"], "left_anti"))
 
 
 def _messages(spark, source) -> DataFrame:
@@ -110,21 +109,20 @@ def _messages(spark, source) -> DataFrame:
 
 
 def status_job(spark, source, sink, checkpoint):
-    """Messages stream -> one status row per dispatch, emitted when its time limit has passed."""
+    """Messages stream -> one status row per dispatched request, emitted when its time limit has passed."""
     matched = request_status_stream(_messages(spark, source))
-    return run_to_end(
-        matched.writeStream.foreachBatch(batch_outputs(sink, {"status": lambda b: b})), checkpoint, "request_status"
-    )
+    return run_to_end(matched.writeStream.foreachBatch(status_batch(sink)), checkpoint, "request_status")
 
 
 def stream_request_status(spark: SparkSession, root: str) -> DataFrame:
     """Match each dispatch with its acknowledgement within 10 minutes: status or timeout."""
     prepare(spark)
     sink, ckpt = _folders(spark, "request_status")
-    status_job(spark, root, sink, ckpt)
+    query = status_job(spark, root, sink, ckpt)
     closed = read_output(spark, sink, "status")
-    still_open = request_status(spark, root).join(closed.select("request_id"), "request_id", "left_anti")
-    return closed.unionByName(still_open)
+    limit = F.col("start_ts") + F.make_dt_interval(mins=F.lit(ACK_TIMEOUT_MINUTES))
+    rest = request_status(spark, root).where(_still_open(query, limit))
+    return closed.unionByName(rest.join(closed, "request_id", "left_anti"))
 
 
 def ingest_job(spark, source, tables: Tables, sink, checkpoint):
@@ -141,27 +139,30 @@ def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     return read_output(spark, sink, "acks")
 
 
-def forecast_job(spark, source, tables: Tables, sink, checkpoint, raw_root: str | None = None):
+def forecast_job(spark, source, tables: Tables, sink, checkpoint, raw_root: str | None = None, log_root: str | None = None):
     """Acknowledgement stream -> prepared inputs, stored forecasts, rejects and response messages.
 
-    ``raw_root`` names the raw zone (partitioned by request date) to read
-    documents from; without it the landed tables are read.
+    ``raw_root`` and ``log_root`` name the raw zone and the stored request log
+    (both partitioned by request date) to read from; without them the landed
+    tables are read.
     """
     acks = accepted_on(_messages(spark, source), ACK_TOPIC)
-    return run_to_end(acks.writeStream.foreachBatch(forecast_batch(tables, sink, raw_root)), checkpoint, "forecast")
+    return run_to_end(acks.writeStream.foreachBatch(forecast_batch(tables, sink, raw_root, log_root)), checkpoint, "forecast")
 
 
 def stream_forecast(spark: SparkSession, root: str) -> DataFrame:
     """For each fetch acknowledgement: prepare, forecast, store and emit the result.
 
-    Documents are read from the raw zone that the fetch stage lands, by the
-    request dates of each micro-batch.
+    Documents and requests are read from stored tables, by the request dates
+    of each micro-batch.
     """
     prepare(spark)
+    t = Tables(spark, root)
     sink, ckpt = _folders(spark, "forecast")
-    raw = zone_path(spark, root, "raw")
+    raw, log = zone_path(spark, root, "raw"), zone_path(spark, root, "requests")
     write_raw_zone(spark, root, raw)
-    forecast_job(spark, root, Tables(spark, root), sink, ckpt, raw_root=raw)
+    overwrite_partitions(t.requests.withColumn("request_date", stamp_date("request_time")), log, "request_date")
+    forecast_job(spark, root, t, sink, ckpt, raw_root=raw, log_root=log)
     return read_output(spark, sink, "predictions")
 
 

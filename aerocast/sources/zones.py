@@ -41,22 +41,35 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: str | list[str]
     )
 
 
-def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+def read_stored(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame | None:
     """The table at ``path``, or None while nothing has been stored there."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.options(**options).schema(schema).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
 
 
-def append_new(df: DataFrame, path: str, key: str, partition_by: str) -> None:
+def read_partitions(spark: SparkSession, path: str, schema: StructType, column: str, values: list) -> DataFrame | None:
+    """The partitions of the table at ``path`` whose ``column`` is among ``values``; None if it has none of them.
+
+    Other partitions are neither listed nor read.
+    """
+    names = ",".join("__HIVE_DEFAULT_PARTITION__" if v is None else str(v) for v in values)
+    return read_stored(spark, f"{path}/{column}={{{names}}}", schema, basePath=path) if values else None
+
+
+def append_new(df: DataFrame, path: str, key: str, partition_by: str, values: list | None = None) -> None:
     """Append the rows whose ``key`` their partition of the table lacks, so nothing stored is lost or repeated.
 
-    Rows without a date have a partition of their own.
+    Only partitions that ``df`` has rows for are read; name them in ``values``
+    if finding them out costs much. Rows without a date have a partition of
+    their own.
     """
-    held = read_stored(df.sparkSession, path, df.schema)
+    if values is None:
+        values = [row[0] for row in df.select(partition_by).distinct().collect()]
+    held = read_partitions(df.sparkSession, path, df.schema, partition_by, values)
     if held is not None:
         held = held.select(F.col(key).alias("_key"), F.col(partition_by).alias("_part"))
         df = df.join(held, F.col(key).eqNullSafe(F.col("_key")) & F.col(partition_by).eqNullSafe(F.col("_part")), "left_anti")

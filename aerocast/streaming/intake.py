@@ -1,94 +1,75 @@
-"""Request intake and the per-location cache gate, as streams.
+"""Request intake and the per-location cache gate, as micro-batches.
 
-Intake: redelivered copies are exact (same ``arrival_ts``), so deduplicating
-on ``(request_id, arrival_ts)`` under a watermark on ``arrival_ts`` drops
-every copy while letting state for old requests expire.  Requests are routed
-as in the batch log cleaning, against the location list joined as a static
-side.
-
-Gate: each location keeps an anchor, the stamp of its latest-timed miss,
-in ``applyInPandasWithState``; a micro-batch's requests of one location are
-processed in arrival order.
+A request is taken in once, however late it or a copy of it arrives: a
+micro-batch drops the requests that earlier ones have stored (see ``ledger``).
+Nothing waits for a watermark, so no late request is lost.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql import types as T
 
-from aerocast.functions.time import ntz_micros, parse_stamp
+from aerocast.functions.time import parse_stamp, stamp_date
 from aerocast.operators.cache import MAX_AGE_MINUTES
+from aerocast.operators.gate import ANCHORS, arrival_gate
 from aerocast.operators.requests import EXPECTED_REQUEST_STATUS, known_location_ids
-
-DEDUP_DELAY = "6 hours"
+from aerocast.sources.zones import read_stored
+from aerocast.streaming.ledger import DATE, store_batch, unseen
 
 
-def routed_requests(
-    stream: DataFrame, locations: DataFrame, event_time: str = "arrival_ts", delay: str = DEDUP_DELAY
-) -> DataFrame:
-    """Deduplicated requests with request_ts, arrival_ts, reason (null when accepted).
+def routed_requests(requests: DataFrame, locations: DataFrame) -> DataFrame:
+    """Requests with request_ts and reason (null when accepted), routed as in the batch log cleaning.
 
-    Copies share every column, so deduplicating on ``(request_id,
-    event_time)`` under a watermark on ``event_time`` removes them all while
-    state expires after ``delay``.  Extra columns of ``stream`` are kept.
+    Works on streams too. Extra columns of ``requests`` are kept.
     """
-    unique = stream.withWatermark(event_time, delay).dropDuplicates(["request_id", event_time])
-    joined = unique.join(known_location_ids(locations), "id_location", "left")
+    joined = requests.join(known_location_ids(locations), "id_location", "left")
     status_ok = F.coalesce(F.col("status") == F.lit(EXPECTED_REQUEST_STATUS), F.lit(False))
-    known = F.coalesce(F.col("_known"), F.lit(False))
-    extra = [c for c in stream.columns if c not in ("request_id", "id_location", "status", "request_time", "arrival_ts")]
+    reason = F.when(~status_ok, F.lit("bad_status")).when(F.col("_known").isNull(), F.lit("unknown_location"))
+    own = ("request_id", "id_location", "status", "request_time", "arrival_ts")
     return joined.select(
-        "request_id",
-        "id_location",
-        parse_stamp("request_time").alias("request_ts"),
-        "arrival_ts",
-        F.when(~status_ok, F.lit("bad_status")).when(~known, F.lit("unknown_location")).alias("reason"),
-        *extra,
+        "request_id", "id_location", parse_stamp("request_time").alias("request_ts"), "arrival_ts", reason.alias("reason"),
+        *[c for c in requests.columns if c not in own],
     )
 
 
-GATE_OUTPUT = "request_id long, id_location long, is_hit boolean, served_by long"
-GATE_STATE = "anchor_us long, anchor_id long"
-
-
-def _gate(max_age_us: int):
-    def step(key, batches, state):
-        rows = pd.concat(list(batches), ignore_index=True)
-        rows = rows.sort_values(["arrival_us", "request_id"], kind="mergesort")
-        anchor_us, anchor_id = state.get if state.exists else (None, None)
-        out_hit, out_served = [], []
-        for rid, ts in zip(rows["request_id"].tolist(), rows["request_us"].tolist()):
-            if anchor_us is not None and abs(ts - anchor_us) < max_age_us:
-                out_hit.append(True)
-                out_served.append(anchor_id)
-            else:
-                out_hit.append(False)
-                out_served.append(rid)
-                if anchor_us is None or ts >= anchor_us:
-                    anchor_us, anchor_id = ts, rid
-        state.update((anchor_us, anchor_id))
-        yield pd.DataFrame(
-            {
-                "request_id": rows["request_id"].astype("int64").values,
-                "id_location": rows["id_location"].astype("int64").values,
-                "is_hit": out_hit,
-                "served_by": pd.Series(out_served, dtype="int64").values,
-            }
-        )
-
-    return step
-
-
-def cache_gate(accepted: DataFrame, max_age_min: int = MAX_AGE_MINUTES) -> DataFrame:
-    """Hit or miss per request as requests stream in, with the miss that serves it."""
-    rows = accepted.filter(F.col("request_ts").isNotNull()).select(
-        "request_id",
-        "id_location",
-        ntz_micros("request_ts").alias("request_us"),
-        F.unix_micros("arrival_ts").alias("arrival_us"),
-    )
-    return rows.groupBy("id_location").applyInPandasWithState(
-        _gate(max_age_min * 60 * 1_000_000), GATE_OUTPUT, GATE_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+def _new_requests(batch: DataFrame, locations: DataFrame, stored: list[str], batch_id: int) -> DataFrame:
+    once = batch.dropDuplicates(["request_id"]).withColumn(DATE, stamp_date("request_time"))
+    return routed_requests(unseen(once, stored, batch_id, ["request_id"]), locations)
+
+
+def intake_batch(locations: DataFrame, sink: str):
+    """``foreachBatch`` body: new requests go to ``<sink>/accepted`` or, with their reason, ``<sink>/rejected``."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        paths = [f"{sink}/accepted", f"{sink}/rejected"]
+        routed = _new_requests(batch, locations, paths, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
+        store_batch(routed.where("reason is null").drop("reason"), paths[0], batch_id)
+        store_batch(routed.where("reason is not null"), paths[1], batch_id)
+        routed.unpersist()
+
+    return run
+
+
+def gate_batch(locations: DataFrame, sink: str, max_age_min: int = MAX_AGE_MINUTES):
+    """``foreachBatch`` body: reuse or recomputation of each new accepted request, in ``<sink>/gate``.
+
+    The anchor of each location (its latest-timed miss) is a small table with
+    one version per micro-batch. The next one starts from it.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        schema = T.StructType.fromDDL(ANCHORS)
+        anchors = read_stored(spark, f"{sink}/anchors/batch={batch_id - 1}", schema)
+        anchors = spark.createDataFrame([], schema) if anchors is None else anchors
+        routed = _new_requests(batch, locations, [f"{sink}/gate"], batch_id)
+        accepted = routed.where("reason is null and request_ts is not null").persist(StorageLevel.MEMORY_AND_DISK)
+        decided, newest = arrival_gate(accepted, anchors, max_age_min)
+        store_batch(decided.select("request_id", "id_location", "is_hit", "served_by", DATE), f"{sink}/gate", batch_id)
+        newest.write.mode("overwrite").parquet(f"{sink}/anchors/batch={batch_id}")
+        accepted.unpersist()
+
+    return run

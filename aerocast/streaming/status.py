@@ -1,120 +1,60 @@
 """Dispatch/acknowledgement matching as a stream, with event-time timeouts.
 
-Per request: the earliest accepted dispatch (``starter``) and every
-acknowledgement (``data_status``) that parses.  The result row is emitted
-once the watermark passes ``start + timeout``: the earliest acknowledgement
-within the limit (ties to the smaller msg_id) gives the status and latency;
-none gives ``'timeout'``.  State per request is a handful of values and is
-removed when the row is emitted.
+Dispatches (``starter``) meet the acknowledgements (``data_status``) that follow
+within the time limit in a stream-stream outer join. Once the watermark has
+passed the limit, the earliest of them gives the status and latency; none
+gives ``'timeout'``. State lasts as long as the limit and the watermark delay.
 """
 
 from __future__ import annotations
 
-import json
-import sys
+from datetime import timedelta
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from aerocast.functions.time import stamp_date
 from aerocast.operators.messages import ACK_TIMEOUT_MINUTES, ACK_TOPIC, DISPATCH_TOPIC
+from aerocast.streaming.ledger import DATE, store_batch, unseen
 
-# The state function runs in Python workers; ship this module's code with it
-# so workers need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-STATUS_OUTPUT = "request_id long, id_location long, start_ts timestamp, ack_status string, latency_s double"
-STATUS_STATE = "start_us long, start_msg long, id_location long, acks string"
 WATERMARK_DELAY = "10 minutes"
 
 
-def _result(request_id, start_us, location, acks, timeout_us):
-    limit = start_us + timeout_us
-    inside = sorted((a for a in acks if start_us <= a[0] <= limit), key=lambda a: (a[0], a[1]))
-    if inside:
-        ts_us, _, status = inside[0]
-        latency = (ts_us - start_us) / 1e6
-    else:
-        status, latency = "timeout", None
-    return pd.DataFrame(
-        {
-            "request_id": pd.Series([request_id], dtype="int64"),
-            "id_location": pd.Series([location], dtype="Int64"),
-            "start_ts": pd.Series([pd.Timestamp(start_us, unit="us")], dtype="datetime64[us]"),
-            "ack_status": pd.Series([status], dtype="object"),
-            "latency_s": pd.Series([latency], dtype="float64"),
-        }
-    )
-
-
-def _matcher(timeout_us: int):
-    def step(key, batches, state):
-        request_id = int(key[0])
-        if state.exists:
-            start_us, start_msg, location, acks_text = state.get
-            acks = [tuple(a) for a in json.loads(acks_text)]
-        else:
-            start_us = start_msg = location = None
-            acks = []
-        if state.hasTimedOut:
-            state.remove()
-            if start_us is not None:
-                yield _result(request_id, start_us, location, acks, timeout_us)
-            return
-        for pdf in batches:
-            for kind, ts_us, msg_id, loc, status in zip(
-                pdf["kind"], pdf["ts_us"], pdf["msg_id"], pdf["id_location"], pdf["status"]
-            ):
-                if kind == 0:
-                    if start_us is None or (int(ts_us), int(msg_id)) < (start_us, start_msg):
-                        start_us, start_msg = int(ts_us), int(msg_id)
-                        location = None if pd.isna(loc) else int(loc)
-                else:
-                    acks.append((int(ts_us), int(msg_id), None if status is None or pd.isna(status) else str(status)))
-        acks = sorted(set(acks), key=lambda a: (a[0], a[1]))
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        if start_us is not None:
-            limit_us = start_us + timeout_us
-            if watermark_us > limit_us:
-                state.remove()
-                yield _result(request_id, start_us, location, acks, timeout_us)
-                return
-            acks = [a for a in acks if a[0] >= start_us and a[0] <= limit_us]
-            state.update((start_us, start_msg, location, json.dumps(acks)))
-            state.setTimeoutTimestamp(limit_us // 1000 + 1)
-        else:
-            newest = max(a[0] for a in acks) if acks else watermark_us
-            state.update((None, None, None, json.dumps(acks)))
-            state.setTimeoutTimestamp(max(newest // 1000, watermark_us // 1000) + 1)
-
-    return step
-
-
 def request_status_stream(
     decoded: DataFrame, timeout_min: int = ACK_TIMEOUT_MINUTES, delay: str = WATERMARK_DELAY
 ) -> DataFrame:
-    """Match dispatches with acknowledgements from a stream of decoded messages."""
-    start = (F.col("topic") == DISPATCH_TOPIC) & F.col("accepted")
-    ack = (F.col("topic") == ACK_TOPIC) & F.col("parse_ok")
-    rows = decoded.filter((start | ack) & F.col("request_id").isNotNull()).select(
+    """Match dispatches with acknowledgements from a stream of decoded messages, one row per dispatch message."""
+    named = decoded.filter(F.col("request_id").isNotNull()).withWatermark("ts", delay)
+    # Messages of both topics move the time on, so that dispatches time out even if no acknowledgement ever comes.
+    # For that the filters must stay above the watermark, which they do as long as they read its column.
+    topic = F.when(F.col("ts").isNotNull(), F.col("topic"))
+    start = F.when(F.col("accepted"), topic) == DISPATCH_TOPIC
+    ack = F.when(F.col("parse_ok"), topic) == ACK_TOPIC
+    starts = named.filter(start).select("request_id", "id_location", stamp_date("request_time").alias(DATE), F.col("ts").alias("start_ts"))
+    acks = named.filter(ack).select(
+        F.col("request_id").alias("ack_request_id"), "ts", F.unix_micros("ts").alias("ack_us"), "msg_id", "status"
+    )
+    in_time = (F.col("ts") >= F.col("start_ts")) & (F.col("ts") <= F.col("start_ts") + F.lit(timedelta(minutes=timeout_min)))
+    joined = starts.join(acks, (F.col("request_id") == F.col("ack_request_id")) & in_time, "leftOuter").drop("ts")
+    first = F.min_by(F.struct("ack_us", "status"), F.struct("ack_us", "msg_id"))
+    matched = joined.groupBy("request_id", "id_location", DATE, "start_ts").agg(first.alias("_ack"))
+    found = F.col("_ack.ack_us").isNotNull()
+    return matched.select(
         "request_id",
-        F.when(start, F.lit(0)).otherwise(F.lit(1)).alias("kind"),
-        "ts",
-        F.unix_micros("ts").alias("ts_us"),
-        "msg_id",
         "id_location",
-        "status",
-    )
-    return (
-        rows.withWatermark("ts", delay)
-        .groupBy("request_id")
-        .applyInPandasWithState(
-            _matcher(timeout_min * 60 * 1_000_000),
-            STATUS_OUTPUT,
-            STATUS_STATE,
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
+        "start_ts",
+        F.when(found, F.col("_ack.status")).otherwise(F.lit("timeout")).alias("ack_status"),
+        ((F.col("_ack.ack_us") - F.unix_micros("start_ts")) / F.lit(1e6)).alias("latency_s"),
+        DATE,
     )
+
+
+def status_batch(sink: str):
+    """``foreachBatch`` body: the status of each request's first dispatch, in ``<sink>/status``."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        first = F.row_number().over(Window.partitionBy("request_id").orderBy("start_ts"))
+        once = batch.withColumn("_rank", first).where("_rank = 1").drop("_rank")
+        store_batch(unseen(once, [f"{sink}/status"], batch_id, ["request_id"]), f"{sink}/status", batch_id)
+
+    return run

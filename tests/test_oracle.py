@@ -11,7 +11,7 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.conftest import duck
 
-MODULES = ["forecasting", "reports", "ingest", "serving", "observations", "fetch_health", "storage", "streams"]
+MODULES = ["forecasting", "reports", "ingest", "serving", "observations", "fetch_health", "storage", "streams", "recovery"]
 
 
 def cases():

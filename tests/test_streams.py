@@ -113,7 +113,7 @@ def test_status_stream_equals_batch_matching(spark, sf001, work):
     streams.status_job(spark, table_stream(spark, str(live), "status_messages", 1), sink, ckpt)
     stage(parts, live, [2, 3])
     streams.status_job(spark, table_stream(spark, str(live), "status_messages", 1), sink, ckpt)
-    got = spark.read.parquet(f"{sink}/status").drop("batch")
+    got = spark.read.parquet(f"{sink}/status").drop("batch", "request_date")
     want = fetch_health.request_status(spark, sf001)
     assert got.groupBy("request_id").count().filter("count > 1").count() == 0
     missing = want.join(got, "request_id", "left_anti")
@@ -133,7 +133,7 @@ def test_forecast_stream_equals_job_for_acknowledged_requests(spark, sf0001, wor
     streams.forecast_job(spark, table_stream(spark, str(live), "status_messages", 1), tables, sink, ckpt)
     stage(parts, live, [2])
     streams.forecast_job(spark, table_stream(spark, str(live), "status_messages", 1), tables, sink, ckpt)
-    got = spark.read.parquet(f"{sink}/predictions").drop("batch")
+    got = spark.read.parquet(f"{sink}/predictions").drop("batch", "request_date")
     acked = streams.decode_messages(tables.status_messages).filter("topic = 'data_status' AND accepted").select("request_id")
     want = forecasting.computed_forecasts(spark, sf0001).join(acked, "request_id", "left_semi").select(*got.columns)
     assert got.count() > 0
@@ -147,7 +147,7 @@ def test_volume_stream_closed_windows_match_batch(spark, sf001, work):
     live = work / "live"
     stage(parts, live, [0, 1, 2])
     streams.volume_job(spark, table_stream(spark, str(live), "requests", 1), tables.locations, sink, ckpt)
-    got = spark.read.parquet(f"{sink}/windows").drop("batch")
+    got = spark.read.parquet(f"{sink}/windows").drop("batch", "request_date")
     want = volume_batch(accepted_requests(clean_requests(tables.requests, tables.locations)))
     assert got.count() > 0
     assert set(bag(got)) <= set(bag(want, got.columns))
@@ -176,7 +176,7 @@ def test_forecast_stage_reads_the_documents_the_fetch_stage_lands(spark, sf0001,
     streams.ingest_job(spark, sf0001, tables, landed, str(work / "ckpt_ingest"))
     out = str(work / "out")
     streams.forecast_job(spark, sf0001, tables, out, str(work / "ckpt_forecast"), raw_root=landed)
-    got = spark.read.parquet(f"{out}/predictions").drop("batch")
+    got = spark.read.parquet(f"{out}/predictions").drop("batch", "request_date")
     great = spark.read.parquet(f"{landed}/acks").filter("status = 'GREAT'").select("request_id")
     acked = streams.decode_messages(tables.status_messages).filter("topic = 'data_status' AND accepted").select("request_id")
     want = (
