@@ -30,7 +30,7 @@ GROUP_HASHES = 2
 PERCENT = 75
 
 #: Tables with at most so many documents compare them pair by pair; larger ones compare each with
-#: the most central document first and what that leaves apart in blocks.
+#: a central document first and what that leaves apart in blocks.
 SMALL_TABLE = 16
 #: Of the 48 MinHashes, the least that candidates must share. Sets of similarity 0.75 share 36 on
 #: average, and fewer than 22 once in 100,000 times.
@@ -98,45 +98,65 @@ def equal_minhashes(a: str, b: str) -> F.Column:
 
 
 def hash_tables(keys: DataFrame) -> DataFrame:
-    """``key``, ``node`` and ``size`` of every table that more than one node is in."""
-    met = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    """``key``, ``node``, ``size`` and ``centre`` (its lowest node) of every table that more than one node is in."""
+    met = keys.groupBy("key").agg(F.count("*").alias("size"), F.min("node").alias("centre")).where("size > 1")
     return stored(keys.join(met, "key"), "tables")
 
 
 def crowds(tables: DataFrame) -> DataFrame:
     """The nodes of large tables by their ``centre``.
 
-    The centre of a table is the node that meets most others over all tables:
-    the text that many copies stem from, or the nearest to it. The tables of a
-    group of copies mostly share one, so its nodes are listed once or a few
-    times instead of once for each table.
+    Copies of a text meet in many tables, and the lowest nodes among them are
+    the centres of most of these. So a node is listed a few times instead of
+    once for each table.
     """
-    central = tables.groupBy("node").agg(F.sum("size").alias("meets"))
-    large = tables.where(F.col("size") > SMALL_TABLE).join(central, "node")
-    centres = large.groupBy("key").agg(F.max(F.struct("meets", "node"))["node"].alias("centre"))
-    return stored(large.join(centres, "key").select("centre", "node").distinct(), "crowds")
+    return stored(tables.where(F.col("size") > SMALL_TABLE).select("centre", "node").distinct(), "crowds")
 
 
-def table_pairs(tables: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Distinct pairs ``a`` < ``b``: all within the small tables, each node with its centre in the large ones."""
-    stars = crowded.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
+def centre_pairs(crowded: DataFrame) -> DataFrame:
+    """Distinct pairs ``a`` < ``b`` of each node of a crowd and its centres."""
+    return crowded.where("node <> centre").select(F.col("centre").alias("a"), F.col("node").alias("b"))
+
+
+def table_pairs(tables: DataFrame) -> DataFrame:
+    """Distinct pairs ``a`` < ``b`` of nodes within the small tables."""
     small = tables.where(F.col("size") <= SMALL_TABLE)
-    rest = small.select("key", F.col("node").alias("a")).join(small.select("key", F.col("node").alias("b")), "key").select("a", "b")
-    return stars.union(rest).where("a < b").distinct()
+    pairs = small.select("key", F.col("node").alias("a")).join(small.select("key", F.col("node").alias("b")), "key")
+    return pairs.where("a < b").select("a", "b").distinct()
 
 
-def candidates(sets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Those of ``pairs`` that share enough MinHashes."""
+def _likely(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of ``pairs`` that share enough MinHashes, and how many (``equal``)."""
     marks_a, marks_b = sets.select(F.col("node").alias("a"), F.col("marks").alias("marks_a")), sets.select(F.col("node").alias("b"), F.col("marks").alias("marks_b"))
-    likely = pairs.join(marks_a, "a").join(marks_b, "b").where(equal_minhashes("marks_a", "marks_b") >= LEAST_EQUAL)
-    return stored(likely.select("a", "b"), "pairs")
+    counted = pairs.join(marks_a, "a").join(marks_b, "b").select("a", "b", equal_minhashes("marks_a", "marks_b").alias("equal"))
+    return counted.where(F.col("equal") >= LEAST_EQUAL)
 
 
-def verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``: doc_id) whose shingle sets are similar enough."""
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+def candidates(sets: DataFrame, tables: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` to compare: likely ones of small tables, and each node of a crowd with its most alike centre.
+
+    Centres are compared with all others they meet, so that they hold a crowd together.
+    """
+    stars = stored(_likely(sets, centre_pairs(crowded)), "stars")
+    best = stars.groupBy("b").agg(F.max_by("a", "equal").alias("a")).select("a", "b")
+    between = stars.select("a", "b").join(crowded.select(F.col("centre").alias("b")).distinct(), "b", "left_semi").select("a", "b")
+    pairs = best.union(between)
+    return stored(pairs.union(_likely(sets, table_pairs(tables)).select("a", "b")).distinct(), "pairs")
+
+
+def texts_of(docs: DataFrame, nodes: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``node`` and ``text`` of the documents in the one column of ``nodes`` (and some others), each once.
+
+    Only rows whose ``doc_id`` is among the ``repeated`` ones are grouped, so that few texts are ever sorted.
+    """
     named = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string"))
-    texts = stored(rows_with_keys(named, "node", nodes).dropDuplicates(["node"]), "candidate_texts")
+    rows = rows_with_keys(named, "node", nodes)
+    return rows.join(repeated, "node", "left_anti").union(rows.join(repeated, "node", "left_semi").dropDuplicates(["node"]))
+
+
+def verified(docs: DataFrame, pairs: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``: doc_id) whose shingle sets are similar enough."""
+    texts = stored(texts_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("node")), repeated), "candidate_texts")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, one = None, None
@@ -154,12 +174,14 @@ def verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return first.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
-def crowd_links(docs: DataFrame, sets: DataFrame, crowded: DataFrame, links: DataFrame) -> DataFrame:
+def crowd_links(docs: DataFrame, sets: DataFrame, crowded: DataFrame, links: DataFrame, repeated: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` that join what ``links`` leaves apart within a crowd; see ``crowds.paired_blocks``."""
-    blocks = stored(paired_blocks(crowded, connected_components(links), sets.select("node", "n_shingles")), "blocks")
-    named = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string"))
-    texts = rows_with_keys(named, "node", blocks.select("node")).dropDuplicates(["node"])
-    return linked_within(blocks.join(texts, "node"), PERCENT)
+    components = stored(connected_components(links), "components")
+    # Crowds whose centres are linked are one crowd.
+    own = components.select(F.col("node").alias("centre"), F.col("component").alias("own"))
+    merged = crowded.join(own, "centre", "left").select(F.coalesce("own", "centre").alias("centre"), "node").distinct()
+    blocks = stored(paired_blocks(merged, components, sets.select("node", "n_shingles")), "blocks")
+    return linked_within(blocks.join(texts_of(docs, blocks.select("node"), repeated), "node"), PERCENT)
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -172,16 +194,18 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     A text of fewer than five words is one shingle; one without words (or
     null) has none and no links. A row without ``doc_id`` can't be referred
     to: its component is null and it is kept. Rows that repeat a ``doc_id``
-    share its component. Other columns are not read.
+    share its component; if their texts differ, any one of them is compared.
+    Other columns are not read.
     """
     signed = stored(signatures(docs), "signatures")
+    repeated = stored(signed.where("doc_id is not null").groupBy(F.col("doc_id").alias("node")).count().where("count > 1").select("node"), "repeated_ids")
     named = signed.where("doc_id is not null and n_shingles > 0")
     sets = stored(named.groupBy("set_1", "set_2").agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("left").alias("left"), F.first("right").alias("right"), F.first("marks").alias("marks")), "shingle_sets")
 
     tables = hash_tables(table_keys(sets))
     crowded = crowds(tables)
-    links = stored(verified(docs, candidates(sets, table_pairs(tables, crowded))), "links")
-    links = links.union(stored(crowd_links(docs, sets, crowded, links), "crowd_links"))
+    links = stored(verified(docs, candidates(sets, tables, crowded), repeated), "links")
+    links = links.union(stored(crowd_links(docs, sets, crowded, links, repeated), "crowd_links"))
 
     # Copies follow the node of their shingle set.
     same = named.join(sets.select("set_1", "set_2", "node"), ["set_1", "set_2"]).where("doc_id <> node").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
