@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +33,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def slices(texts: pa.Array, most_bytes: int) -> Iterator[pa.Array]:
+    """``texts`` in parts of about ``most_bytes``, whatever the length of each text."""
+    size = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    part = (np.cumsum(size) - size) // most_bytes
+    starts = np.flatnonzero(np.diff(part, prepend=-1))
+    for start, end in zip(starts, np.append(starts[1:], len(texts))):
+        yield texts.slice(start, end - start)
+
+
 def training_part(doc_id) -> "F.Column":
     """True for the rows that labels may be learned from; the others are held out for measuring."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 != 0, F.lit(True))
