@@ -17,8 +17,23 @@ from aerocast.sources.tables import table_path
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+#: Most texts in one batch between Spark and Python workers.
+TEXTS_IN_BATCH = 1000
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Let the session pass at most ``TEXTS_IN_BATCH`` rows to a Python worker at once.
+
+    Both sides hold a batch several times over, and texts are much longer than the values Spark's default is made for.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= TEXTS_IN_BATCH:
+        spark.conf.set(setting, TEXTS_IN_BATCH)
+
+
 def read_text_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` (documents, labels, pages, benchmark) of the data folder."""
+    small_batches(spark)
     return spark.read.parquet(table_path(root, name))
 
 
@@ -28,6 +43,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Later steps then start from files that every executor can read again, so
     a lost executor costs the reruns of its own tasks only.
     """
+    small_batches(df.sparkSession)
     path = fresh_path(df.sparkSession, "llm", name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
