@@ -8,6 +8,7 @@ Myers decides.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -21,13 +22,15 @@ ERROR_RATE = 0.06
 #: Items are searched in blocks of about so many bytes, each in a pass of its own over the documents.
 BLOCK_BYTES = 4_000_000
 
-#: Letters in lower case; ASCII marks and white space become blanks.
-_PLAIN = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in bytes(range(256)).lower())
+#: ASCII marks and white space become blanks.
+_PLAIN = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
+#: Thai, Lao, Burmese, Khmer, Han and kana, which are written without blanks between words.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 
 
 def plain(text: str | None) -> str:
     """A text without case, marks and repeated blanks, one character for each UTF-8 byte."""
-    return b" ".join((text or "").encode("utf-8", "surrogatepass").translate(_PLAIN).split()).decode("latin-1")
+    return b" ".join((text or "").lower().encode("utf-8", "surrogatepass").translate(_PLAIN).split()).decode("latin-1")
 
 
 def edit_distance(item: str, text: str, whole: bool = False) -> int:
@@ -58,7 +61,13 @@ class ItemSearch:
     def __init__(self, items: list[tuple[int, str]]):
         import ahocorasick
 
-        self.items = [(i, p, int(ERROR_RATE * len(p))) for i, t in items if (p := plain(t))]
+        self.items = []
+        for item_id, text in items:
+            if item := plain(text):
+                errors = int(ERROR_RATE * len(item))
+                # A short item has to stand as words of its own, not inside a longer word.
+                whole_words = errors == 0 and not _UNSPACED.search(text)
+                self.items.append((item_id, f" {item} " if whole_words else item, errors))
         pieces: dict[str, list[tuple[int, int]]] = {}
         for n, (_, item, errors) in enumerate(self.items):
             cuts = [len(item) * k // (errors + 1) for k in range(errors + 2)]
@@ -74,6 +83,7 @@ class ItemSearch:
         text = plain(text)
         if not self.items or not text:
             return []
+        text = f" {text} "
         tried, found = set(), {}
         for end, (size, places) in self.automaton.iter(text):
             for n, offset in places:
@@ -92,7 +102,8 @@ class ItemSearch:
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id`` and ``edits`` for every test item that occurs in a document.
 
-    Case, marks and white space don't count. Items without letters or digits
+    Case, marks and white space don't count. Items too short for any edit
+    match whole words only. Items without letters or digits
     match nothing, nor do null texts. Rows with equal ids each give their
     matches. A document without ``doc_id`` gives matches with a null there.
     Memory holds one block of items, however long the benchmark is. Other

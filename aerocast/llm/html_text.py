@@ -39,11 +39,29 @@ IMPLIED = {
 }
 _WALLS = {"table", "td", "th", "button", "caption"}
 _NOT_SHOWN = re.compile(r"(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.I)
+_COMMENT = re.compile(r"/\*.*?(?:\*/|$)", re.S)
+#: An at-rule: its name, its condition, and the rules in its block.
+_AT_RULE = re.compile(r"@([\w-]++)([^{};]*+)(?:;|\{((?:[^{}]*+\{[^{}]*+\})*+)[^{}]*+\})")
+_ON_SCREEN = re.compile(r"\s*(?:only\s+)?(?:all|screen)?\s*", re.I)
 _RULE = re.compile(r"([^{}]+)\{([^{}]*)\}")
 _SIMPLE = re.compile(r"(?:[a-z][a-z0-9]*|[.#][\w-]+)", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
+def screen_rules(css: str) -> list[tuple[str, str]]:
+    """Selectors and declarations that always hold on a screen.
+
+    Rules for other media, or for some window sizes only, don't count: text is better shown than lost.
+    """
+
+    def opened(rule: re.Match) -> str:
+        name, condition, block = rule.groups()
+        holds = name.lower() == "media" and any(_ON_SCREEN.fullmatch(c) for c in condition.split(","))
+        return block or "" if holds else ""
+
+    return _RULE.findall(_AT_RULE.sub(opened, _COMMENT.sub(" ", css)))
+
+
 class Element:
     __slots__ = ("tag", "attributes", "children")
 
@@ -97,7 +115,7 @@ class TreeBuilder(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if self.open[-1].tag == "style":
-            for selectors, rule in _RULE.findall(data):
+            for selectors, rule in screen_rules(data):
                 if _NOT_SHOWN.search(rule):
                     self.hidden |= {s.strip().lower() for s in selectors.split(",") if _SIMPLE.fullmatch(s.strip())}
         elif self.open[-1].tag == "head" and data.strip():
@@ -116,6 +134,8 @@ class Page:
 
     def __init__(self):
         self.lines, self.line, self.gap = [], [], False
+        #: The mark of a list item whose first line is still to come.
+        self.marker = ""
 
     def text(self, data: str) -> None:
         data = _SPACE.sub(" ", data)
@@ -128,14 +148,17 @@ class Page:
         if text := "".join(self.line).rstrip(" "):
             if self.gap and self.lines:
                 self.lines.append("")
-            self.lines.append(text)
-            self.gap = False
+            self.lines.append(self.marker + text)
+            self.gap, self.marker = False, ""
         self.line = []
         self.gap |= spaced
 
     def block(self, text: str) -> None:
         """Add lines that are set already."""
         self.end_line(True)
+        if text and self.marker:
+            self.lines.append(self.marker.rstrip())
+            self.marker = ""
         if text:
             self.lines += [""] * bool(self.lines) + text.split("\n")
         self.gap = True
@@ -145,6 +168,38 @@ class Page:
         return "\n".join(self.lines)
 
 
+def _span(value: str | None, most: int) -> int:
+    """The rows or columns that a cell covers; 0 stands for all that follow."""
+    return min(int(value) or most, most) if (value or "").isdecimal() else 1
+
+
+class Table:
+    """Rows of cells, each in the column where a browser puts it."""
+
+    def __init__(self):
+        self.rows, self.taken, self.reach = [], set(), {}
+
+    def start_section(self) -> None:
+        self.reach = {}
+
+    def start_row(self) -> None:
+        self.rows.append([])
+        # Columns covered by cells of earlier rows.
+        self.taken = set(self.reach)
+        self.reach = {column: rows - 1 for column, rows in self.reach.items() if rows > 1}
+
+    def add(self, cell: str, attributes: dict[str, str]) -> None:
+        if not self.rows:
+            self.start_row()
+        row = self.rows[-1]
+        while len(row) in self.taken:
+            row.append("")
+        columns, rows = _span(attributes.get("colspan"), 1000), _span(attributes.get("rowspan"), 65534)
+        if rows > 1:
+            self.reach |= {len(row) + k: rows - 1 for k in range(columns)}
+        row += [cell] + [""] * (columns - 1)
+
+
 def aligned(rows: list[list[str]]) -> str:
     """Table rows with their cells in columns; a cell of several lines is set in one."""
     rows = [[" ".join(c.split()) for c in r] for r in rows]
@@ -182,33 +237,34 @@ def visible_text(html: str | None) -> str | None:
                 elif tag in BLOCKS:
                     page.end_line(tag in SPACED and not (tag in ("ul", "ol") and lists))
                 if tag == "table":
-                    tables.append([])
+                    tables.append(Table())
                     pages.append(Page())
                 elif tag == "tr" and tables:
-                    tables[-1].append([])
+                    tables[-1].start_row()
+                elif tag in ("thead", "tbody", "tfoot") and tables:
+                    tables[-1].start_section()
                 elif tag in ("ul", "ol"):
                     lists.append(0 if tag == "ol" else None)
                 elif tag == "li":
                     if lists and lists[-1] is not None:
                         lists[-1] += 1
-                    page.line.append("  " * (len(lists) - 1) + (f"{lists[-1]}. " if lists and lists[-1] is not None else "- "))
+                    page.marker = "  " * (len(lists) - 1) + (f"{lists[-1]}. " if lists and lists[-1] is not None else "- ")
                 todo.append(("leave", node))
                 todo += [("enter", c) for c in reversed(node.children)]
         else:
             tag = node.tag
             if tag in ("td", "th") and tables:
-                cell = pages.pop().finish()
-                if not tables[-1]:
-                    tables[-1].append([])
-                tables[-1][-1] += [cell] + [""] * (min(int(s), 1000) - 1 if (s := node.attributes.get("colspan", "1")).isdecimal() else 0)
+                tables[-1].add(pages.pop().finish(), node.attributes)
             elif tag == "table":
                 beside = pages.pop().finish()
-                pages[-1].block("\n".join(x for x in (beside, aligned(tables.pop())) if x))
+                pages[-1].block("\n".join(x for x in (beside, aligned(tables.pop().rows)) if x))
             elif tag in ("ul", "ol"):
                 lists.pop()
                 page.end_line(not lists)
             elif tag in BLOCKS:
                 page.end_line(tag in SPACED)
+                if tag == "li":
+                    page.marker = ""
     return pages[0].finish()
 
 

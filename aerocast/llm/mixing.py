@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,15 +38,37 @@ def source_targets(sizes: DataFrame, max_epochs: float = MAX_EPOCHS) -> DataFram
     return ranked.withColumn("target", F.least("cap__", F.coalesce(free * F.col("weight"), F.col("cap__")))).drop("cap__", "level__")
 
 
+def repetitions(sizes: np.ndarray, target: float, most: int) -> np.ndarray:
+    """How often each part of one source is taken, at most ``most`` times, for all to add up to about ``target``.
+
+    After the whole repetitions, parts are taken once more in their order
+    wherever they fit into what is missing. If all that fit do not fill it,
+    because one part is most of its source, they are repeated further.
+    """
+    total = int(sizes.sum())
+    whole = min(int(target // total), most) if total else 0
+    times, missing = np.full(len(sizes), whole), target - whole * total
+    for _ in range(most - whole):
+        for k in np.flatnonzero((sizes > 0) & (sizes <= missing)):
+            if sizes[k] <= missing:
+                times[k] += 1
+                missing -= sizes[k]
+    # One part more than fits, if that brings the source nearer to its target.
+    spare = np.flatnonzero((sizes > 0) & (times < most))
+    if len(spare) and sizes[spare].min() < 2 * missing:
+        times[spare[sizes[spare].argmin()]] += 1
+    return times
+
+
 def mix_sources(docs: DataFrame, max_epochs: float = MAX_EPOCHS, seed: int = 7) -> DataFrame:
     """How often each row of ``docs`` (``doc_id``, ``text``, ``source``) enters the mix.
 
     Adds ``size__`` (words), ``source_size__``, ``target__`` and ``times__``.
     Sources weigh 1, 2, 3, 1, ... in the order of their names, the null source
     last. Every document of a source is taken as many whole times as its
-    target allows; the rest of the target is filled by one more repetition of
-    the documents in the first parts of the source, which is dealt into parts
-    by a seeded hash of ``doc_id``. Reruns choose the same documents. A null
+    target allows; the rest of the target is filled by ``repetitions`` of the
+    source's parts, into which documents are dealt by a seeded hash of
+    ``doc_id``. Reruns choose the same documents. A null
     text has no words. Sources without words have target 0. Other columns are
     kept and not looked at.
     """
@@ -54,15 +80,16 @@ def mix_sources(docs: DataFrame, max_epochs: float = MAX_EPOCHS, seed: int = 7)
     rank = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
     targets = source_targets(sizes.withColumn("rank", rank).withColumn("weight", (F.col("rank") - 1) % 3 + 1), max_epochs)
 
-    whole = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
-    missing = F.col("target") - whole * F.col("source_size")
-    before = F.sum("part_size").over(Window.partitionBy("source").orderBy("part__")) - F.col("part_size")
+    def choose(source: pd.DataFrame) -> pd.DataFrame:
+        source = source.sort_values("number__")
+        times = repetitions(source["part_size"].to_numpy(), source["target__"].iloc[0], math.ceil(max_epochs))
+        return source.assign(times__=times)[["name__", "number__", "source_size__", "target__", "times__"]]
+
+    # A source has at most PARTS rows here, however many documents it holds.
     chosen = (
-        parts.withColumnRenamed("source", "name__").join(targets, F.col("name__").eqNullSafe(F.col("source"))).drop("name__")
-        .withColumn("before", before)
-        # A part is taken if that brings the source nearer to its target.
-        .withColumn("times__", (whole + F.when(missing - F.col("before") > F.col("part_size") / 2, 1).otherwise(0)).cast("int"))
-        .select(F.col("source").alias("name__"), F.col("part__").alias("number__"), F.col("source_size").alias("source_size__"), F.col("target").alias("target__"), "times__")
+        parts.withColumnRenamed("source", "name__").join(targets, F.col("name__").eqNullSafe(F.col("source")))
+        .select("rank", "name__", F.col("part__").alias("number__"), "part_size", F.col("source_size").alias("source_size__"), F.col("target").alias("target__"))
+        .groupBy("rank").applyInPandas(choose, "name__ string, number__ long, source_size__ long, target__ double, times__ int")
     )
     return sized.join(chosen, F.col("source").eqNullSafe(F.col("name__")) & (F.col("part__") == F.col("number__"))).drop("part__", "number__", "name__")
 

@@ -46,6 +46,15 @@ def test_finds_every_item_within_the_budget():
         assert set(search.find(text)) == want
 
 
+def test_case_and_word_borders():
+    search = ItemSearch([(1, "Столица Франции"), (2, "cat"), (3, "首都"), (4, "ÉTÉ")])
+    found = lambda text: {i for i, _ in search.find(text)}
+    assert found("где СТОЛИЦА ФРАНЦИИ?") == {1}
+    assert found("concatenate cats") == set()
+    assert found("A Cat, été.") == {2, 4}
+    assert found("日本の首都は") == {3}
+
+
 def test_tables(spark, monkeypatch):
     item = "What is the capital of the northern province, and when was it founded?"
     texts = [item, f"x. {item.upper().replace(' ', chr(10))} y", item[:40], None, "", "?!", f"{'pad ' * 50_000}{item.replace('capital', 'capitol')}"]

@@ -18,6 +18,13 @@ CASES = {
     "<div>a</div><div>b</div><img alt=picture>": "a\nb\npicture",
     "<head><title>T</title><p>Hello": "Hello",
     "<head><meta charset=utf-8>\n<style>p{}</style> Hello <b>you</b>": "Hello you",
+    "<style>@media print{.nav{display:none} .b{color:red}} @media screen{.ad{display:none}}</style><p class=nav>nav<p class=ad>ad": "nav",
+    "<style>@media (max-width: 600px){.wide{display:none}}@charset 'x';.ad{display:none}</style><p class=wide>wide<p class=ad>ad": "wide",
+    "<style>/* marks } */ .ad{display:none}</style><p class=ad>ad<p>seen": "seen",
+    "<ul><li><p>a</p></li><li><div>b</div>c</li><li></li></ul>d": "- a\n\n- b\nc\n\nd",
+    "<ol><li><pre>x  y</pre></ol>": "1.\n\nx  y",
+    "<table><tr><td rowspan=2>a<td>b<tr><td>c<tr><td>d<td>e</table>": "a  b\n   c\nd  e",
+    "<table><tr><td>a<td rowspan=0 colspan=2>b<td>c<tr><td>d<td>e<tbody><tr><td>f<td>g</table>": "a  b    c\nd       e\nf  g",
     "": "",
     "   ": "",
 }

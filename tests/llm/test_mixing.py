@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
-from aerocast.llm.mixing import mix_sources, mixed_documents
+from aerocast.llm.mixing import mix_sources, mixed_documents, repetitions
 
 
 def plain_targets(sizes, epochs=3):
@@ -49,6 +50,20 @@ def test_mix_reaches_its_targets(spark):
     assert again.count() == sum(r["times__"] for r in got)
 
 
+def test_one_document_is_most_of_its_source(spark):
+    """The large document would overshoot the target, so the others are repeated instead."""
+    rows = [(k, "w " * 10, "a") for k in range(100)] + [(100, "w " * 5000, "a")] + [(200 + k, "w " * 100, "b") for k in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = [r for r in mix_sources(docs).collect() if r.source == "a"]
+    assert got[0]["target__"] == pytest.approx(10_000 / 3)
+    assert sum(r["size__"] * r["times__"] for r in got) == 3000
+    assert max(r["times__"] for r in got) == 3
+
+
+def test_repetitions_take_a_large_part_when_that_is_nearer():
+    assert repetitions(np.array([5000, 60, 40]), 4900.0, 3).tolist() == [1, 3, 3]
+
+
 def test_repeated_rows_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "a b", "s")] * 4 + [(None, "a", "s")], "doc_id long, text string, source string")
     assert {(r["size__"], r["times__"]) for r in mix_sources(docs).collect()} == {(2, 1), (1, 1)}
