@@ -215,8 +215,11 @@ def latest_predictions(store: DataFrame) -> DataFrame:
 
 
 def fresh_lookup(requests: DataFrame, latest: DataFrame, max_age_min: int = MAX_AGE_MINUTES) -> DataFrame:
-    """Each request with its location's newest prediction and whether it is fresh enough to reuse."""
-    pred = latest.select("id_location", "pred_id", F.col("request_ts").alias("pred_ts"))
+    """Each request with its location's newest prediction and whether it is fresh enough to reuse.
+
+    The series of the prediction come along; a reader that does not select them does not load them.
+    """
+    pred = latest.select("id_location", "pred_id", F.col("request_ts").alias("pred_ts"), "predictions", "exp_traffic")
     joined = requests.join(pred, "id_location", "left")
     age = F.abs(ntz_micros("request_ts") - ntz_micros("pred_ts")) / F.lit(1e6)
     return joined.withColumn("age_s", age).withColumn(

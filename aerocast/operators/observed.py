@@ -9,31 +9,33 @@ with many documents is spread over its hours rather than sent to one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerocast.functions.time import parse_hour_key
 
 
-def air_readings(air_docs: DataFrame) -> DataFrame:
-    """Every counted reading: non-null aqi and a well-formed hour key."""
-    rows = air_docs.select(
-        "doc_id", "id_location", "landed_at", F.posexplode("data").alias("pos", "r")
-    ).withColumn("obs_hour", parse_hour_key(F.col("r.datetime")))
-    return rows.filter(F.col("r.aqi").isNotNull() & F.col("obs_hour").isNotNull())
+def air_readings(air_docs: DataFrame, pollutants: Sequence[str] = ()) -> DataFrame:
+    """Each document's hours: the first reading with an aqi and a well-formed hour key, with ``pollutants``."""
+    reading = lambda r: F.struct(r.getField("datetime").alias("datetime"), *[r.getField(f).alias(f) for f in ("aqi", *pollutants)])
+    counted = F.filter(F.transform("data", reading), lambda r: r.getField("aqi").isNotNull() & r.getField("datetime").isNotNull())
+    # Well-formed keys are equal exactly if their hours are.
+    keys = F.transform("_counted", lambda r: r.getField("datetime"))
+    first = F.filter("_counted", lambda r, i: F.array_position("_keys", r.getField("datetime")) == i + 1)
+    rows = air_docs.withColumn("_counted", counted).withColumn("_keys", keys).select("doc_id", "id_location", "landed_at", F.explode(first).alias("r"))
+    return rows.withColumn("obs_hour", parse_hour_key(F.col("r.datetime"))).where("obs_hour is not null")
 
 
-def observed_hourly(air_docs: DataFrame) -> DataFrame:
+def observed_hourly(air_docs: DataFrame, pollutants: Sequence[str] = ()) -> DataFrame:
     """One row per (id_location, obs_hour): chosen reading, documents covering it, extremes.
 
     Columns: id_location, obs_hour, aqi, n_docs, aqi_min, aqi_max, reading
-    (the chosen reading struct with its pollutants).
+    (the chosen reading struct with its aqi and the named ``pollutants``).
+    Readings are merged within each task before they are shuffled.
     """
-    rows = air_readings(air_docs).repartition("id_location", "obs_hour")
-    per_doc = rows.groupBy("id_location", "obs_hour", "doc_id").agg(
-        F.min_by(F.col("r"), F.col("pos")).alias("r"), F.first("landed_at").alias("landed_at")
-    )
-    return per_doc.groupBy("id_location", "obs_hour").agg(
+    return air_readings(air_docs, pollutants).groupBy("id_location", "obs_hour").agg(
         F.max_by(F.col("r"), F.struct("landed_at", "doc_id")).alias("reading"),
         F.count(F.lit(1)).alias("n_docs"),
         F.min("r.aqi").alias("aqi_min"),

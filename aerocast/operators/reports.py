@@ -95,12 +95,9 @@ def value_quantiles(values: DataFrame, key: str, value: str, cast: str = "double
 
 def forecast_report(forecasts: DataFrame, dimension: DataFrame, offset_h: int = 2) -> DataFrame:
     """Display rows: label, valid time, truncated AQI, band, colour, expected traffic, city."""
-    t = parse_stamp("request_time")
-    rows = forecasts.select(
-        "request_id", "id_location", t.alias("_t"), "exp_traffic",
-        F.posexplode("predictions").alias("step", "aqi"),
-    ).withColumn("step", F.col("step").cast("int"))
-    rows = rows.join(dimension.select("id_location", F.col("localita").alias("city")), "id_location", "left")
+    named = forecasts.join(dimension.select("id_location", F.col("localita").alias("city")), "id_location", "left")
+    steps = F.transform("predictions", lambda aqi, i: F.struct(i.alias("step"), aqi.alias("aqi"), F.get(F.col("exp_traffic"), i).alias("exp_traffic")))
+    rows = named.select("request_id", "city", parse_stamp("request_time").alias("_t"), F.inline(steps))
     band = aqi_band("aqi")
     return rows.select(
         "request_id",
@@ -111,7 +108,7 @@ def forecast_report(forecasts: DataFrame, dimension: DataFrame, offset_h: int =
         F.col("aqi").cast("int").alias("aqi_int"),
         band.alias("band"),
         band_colour(band).alias("colour"),
-        F.get(F.col("exp_traffic"), F.col("step")).alias("exp_traffic"),
+        "exp_traffic",
     )
 
 

@@ -117,15 +117,3 @@ def usable_traffic_documents(first_traffic: DataFrame) -> DataFrame:
     return first_traffic.filter(cur.isNotNull() & free.isNotNull() & (free != 0)).select(
         "request_id", traffic_level(cur, free).alias("live_level")
     )
-
-
-def traffic_outlook(profiled: DataFrame, first_traffic: DataFrame) -> DataFrame:
-    """Long outlook: the live level at pos 0, the profile level at pos 1..96."""
-    live = usable_traffic_documents(first_traffic)
-    return profiled.join(live, "request_id", "inner").select(
-        "request_id",
-        "pos",
-        "hour_ts",
-        F.when(F.col("pos") == 0, F.col("live_level")).otherwise(F.col("level")).alias("traffic"),
-    )
-

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerocast.functions.arrays import length_or_zero
-from aerocast.functions.traffic import DEFAULT_HOLIDAYS, SUNDAY_ONLY
+from aerocast.functions.traffic import DEFAULT_HOLIDAYS, SUNDAY_ONLY, day_type as type_of_day
 from aerocast.operators.documents import first_documents
 from aerocast.operators.forecast import (
     additive_forecast,
@@ -20,13 +20,15 @@ from aerocast.operators.forecast import (
 )
 from aerocast.operators.requests import accepted_requests, clean_requests
 from aerocast.operators.traffic import (
+    attach_traffic_series,
     hour_spine as spine_rows,
     profile_cells,
-    traffic_outlook as outlook_rows,
     traffic_profile_join as profiled_rows,
+    usable_traffic_documents,
+    weekly_outlook,
 )
 from aerocast.operators.weather import bulletin_hours, horizon_hours
-from aerocast.functions.time import floor_hour, parse_stamp
+from aerocast.functions.time import add_hours, floor_hour, parse_stamp
 from aerocast.session import prepare
 from aerocast.sources.tables import Tables
 from aerocast.sources.zones import overwrite_partitions, read_back, zone_path
@@ -133,20 +135,29 @@ def traffic_profile_join(
     return profiled_rows(spine_rows(_accepted(spark, root)), profile_cells(t.traffic_profile), holiday_days)
 
 
+def _live_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted requests with a usable traffic document: request_id, id_location, h0, live_level."""
+    live = usable_traffic_documents(first_documents(Tables(spark, root).traffic_docs))
+    return _accepted(spark, root).select("request_id", "id_location", floor_hour("request_ts").alias("h0")).join(live, "request_id")
+
+
+def _outlooks(spark: SparkSession, root: str) -> DataFrame:
+    """One row per request with its 97 traffic levels in ``traffic``."""
+    outlook = weekly_outlook(profile_cells(Tables(spark, root).traffic_profile))
+    return attach_traffic_series(_live_requests(spark, root), outlook, "h0", "live_level")
+
+
 def traffic_outlook(spark: SparkSession, root: str) -> DataFrame:
     """Each request's 97-hour outlook: live level now, typical levels afterwards."""
-    t = Tables(spark, root)
-    return outlook_rows(traffic_profile_join(spark, root), first_documents(t.traffic_docs))
+    rows = _outlooks(spark, root).select("request_id", "h0", F.posexplode("traffic").alias("pos", "traffic"))
+    return rows.select("request_id", "pos", add_hours("h0", "pos").alias("hour_ts"), "traffic")
 
 
 def live_vs_profile_deviation(spark: SparkSession, root: str) -> DataFrame:
     """Per location, how far live congestion at request time departs from the profile."""
-    t = Tables(spark, root)
-    profiled = traffic_profile_join(spark, root).filter(F.col("pos") == 0)
-    live = outlook_rows(profiled, first_documents(t.traffic_docs)).withColumnRenamed("traffic", "live")
-    dev = live.join(profiled.select("request_id", "level"), "request_id").join(
-        _accepted(spark, root).select("request_id", "id_location"), "request_id"
-    ).withColumn("deviation", F.col("live") - F.col("level"))
+    requests = _live_requests(spark, root).withColumn("day_type", type_of_day("h0")).withColumn("hour", F.hour("h0"))
+    cells = profile_cells(Tables(spark, root).traffic_profile)
+    dev = requests.join(F.broadcast(cells), ["day_type", "hour"], "left").withColumn("deviation", F.col("live_level") - F.col("level"))
     return dev.groupBy("id_location").agg(
         F.count(F.lit(1)).alias("requests"),
         F.avg("deviation").alias("mean_deviation"),
@@ -215,10 +226,19 @@ def feature_align_positional(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_align_datetime(spark: SparkSession, root: str) -> DataFrame:
-    """Traffic outlook and bulletin hours paired by the hour itself."""
-    outlook = traffic_outlook(spark, root)
-    weather = horizon_filter(spark, root).drop("pos")
-    return outlook.join(weather, ["request_id", "hour_ts"], "inner").select(
-        "request_id", "hour_ts", "traffic", "precip", "prob_prec", "wind"
+    """Traffic outlook and bulletin hours paired by the hour itself.
+
+    Requests are joined while they are one row each; an hour's place in the outlook follows from its distance to the request hour.
+    """
+    weather = _first_weather_hours(spark, root).select("request_id", "kept")
+    rows = _outlooks(spark, root).join(weather, "request_id").select("request_id", "h0", "traffic", F.explode("kept").alias("h"))
+    pos = F.timestamp_diff("HOUR", F.col("h0"), F.col("h.hour_ts")).cast("int")
+    return rows.where(pos.between(0, F.size("traffic") - 1)).select(
+        "request_id",
+        F.col("h.hour_ts").alias("hour_ts"),
+        F.get("traffic", pos).alias("traffic"),
+        F.col("h.precip").alias("precip"),
+        F.col("h.prob_prec").alias("prob_prec"),
+        F.col("h.wind").alias("wind"),
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerocast.functions.traffic import HOLIDAY, SUNDAY_ONLY, WORKING_DAY, day_type
+from aerocast.operators import episodes as E
 from aerocast.operators import observed as O
 from aerocast.operators.reports import value_quantiles
 from aerocast.operators.traffic import profile_cells
@@ -16,9 +17,9 @@ from aerocast.session import prepare
 from aerocast.sources.tables import Tables
 
 
-def _observed(spark: SparkSession, root: str) -> DataFrame:
+def _observed(spark: SparkSession, root: str, *pollutants: str) -> DataFrame:
     prepare(spark)
-    return O.observed_hourly(Tables(spark, root).air_docs)
+    return O.observed_hourly(Tables(spark, root).air_docs, pollutants)
 
 
 def observed_aqi_hourly(spark: SparkSession, root: str) -> DataFrame:
@@ -33,7 +34,7 @@ def observed_aqi_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def pollutant_daily_means(spark: SparkSession, root: str) -> DataFrame:
     """Daily mean pollutant concentrations per location from the merged hourly readings."""
-    return O.pollutant_daily_means(_observed(spark, root))
+    return O.pollutant_daily_means(_observed(spark, root, "pm25", "pm10", "no2", "o3"))
 
 
 def weather_latest_hourly(spark: SparkSession, root: str) -> DataFrame:
@@ -117,6 +118,14 @@ def forecast_skill_by_location(spark: SparkSession, root: str) -> DataFrame:
     return _error_summary(_forecast_errors(spark, root), "id_location", "lead")
 
 
+def pollution_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Every spell of bad observed air per location: its length and peak, and how far ahead forecasts warned of it."""
+    episodes = E.pollution_episodes(_observed(spark, root))
+    return E.with_warnings(episodes, computed_forecasts(spark, root)).select(
+        "id_location", "start_hour", "end_hour", "hours", "peak_aqi", "forecasts", "warnings", "first_warning_h"
+    )
+
+
 def profile_drift(spark: SparkSession, root: str) -> DataFrame:
     """Per profile cell, the stored level against the level rebuilt from the traffic history.
 

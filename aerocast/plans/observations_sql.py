@@ -138,6 +138,29 @@ WHERE s.step >= 1
 GROUP BY 1, 2
 """
 
+POLLUTION_EPISODES = FORECAST_BASE.rstrip() + "," + _OBSERVED + """,
+bad AS (
+  SELECT id_location, obs_hour, reading.aqi AS aqi,
+         coalesce(lag(obs_hour) OVER (PARTITION BY id_location ORDER BY obs_hour) <> obs_hour - INTERVAL 1 HOUR, true) AS starts
+  FROM observed WHERE reading.aqi > 100
+),
+runs AS (SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY id_location ORDER BY obs_hour) AS run FROM bad),
+episodes AS (
+  SELECT id_location, min(obs_hour) AS start_hour, max(obs_hour) AS end_hour, count(*) AS hours, max(aqi) AS peak_aqi
+  FROM runs GROUP BY id_location, run
+),
+met AS (
+  SELECT e.id_location, e.start_hour, a.request_id, any_value(a.h0) AS h0, bool_or(s.aqi > 100) AS warned
+  FROM episodes e JOIN acc a ON a.id_location = e.id_location AND a.h0 < e.start_hour
+  JOIN series s ON s.request_id = a.request_id AND a.h0 + s.step * INTERVAL 1 HOUR BETWEEN e.start_hour AND e.end_hour
+  GROUP BY 1, 2, 3
+)
+SELECT e.*, count(m.request_id) AS forecasts, count(*) FILTER (WHERE m.warned) AS warnings,
+       CAST(max(date_diff('hour', m.h0, m.start_hour)) FILTER (WHERE m.warned) AS INTEGER) AS first_warning_h
+FROM episodes e LEFT JOIN met m ON m.id_location = e.id_location AND m.start_hour = e.start_hour
+GROUP BY ALL
+"""
+
 PROFILE_DRIFT = """
 WITH rebuilt AS (""" + TRAFFIC_PROFILE_BUILD + """),
 stored AS (

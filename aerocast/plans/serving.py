@@ -56,8 +56,7 @@ def fresh_prediction_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 def _route(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     fresh = _fresh(spark, root)
-    store = Tables(spark, root).prediction_store.select("pred_id", "predictions", "exp_traffic")
-    hits = fresh.filter("is_fresh").join(store, "pred_id").select(
+    hits = fresh.filter("is_fresh").select(
         "request_id", "id_location", "request_time", "pred_id", F.lit("GREAT").alias("status"),
         "predictions", "exp_traffic",
     )
