@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerocast.llm.tables import read_text_table, stored
@@ -31,9 +31,17 @@ UNKNOWN = "unknown"
 VARIANTS = 40
 #: Paragraphs of the corpus that stand for the unknown class, chosen by a hash.
 BACKGROUND = 2000
+#: One row in so many is kept from the fit, to calibrate its probabilities.
+HELD_OUT = 4
+TEMPERATURES = [0.25, 0.35, 0.5, 0.7, 1.0, 1.4, 2.0, 2.8, 4.0]
 PENALTY = 0.0005
-#: A prediction stands if its probability and the share of a template's words in the paragraph reach these.
+#: A prediction stands if its probability and the share of a template's words in the notice reach these.
 LEAST_PROBABILITY, LEAST_SIMILARITY = 0.5, 0.75
+#: Lines that a notice may be wrapped over; each line that may begin one is read with the next ones of its paragraph.
+SPANS = [1, 2, 4, 8]
+#: How texts declare a licence by its name, whatever the family.
+DECLARED = r"\b(?i:licen[sc]ed|released|distributed|published|available)\s+(?i:under)"
+NAMED = DECLARED + r"\s+(?i:the\s+terms\s+of\s+)?(?i:(?:the|an?)\s+)?\p{Lu}"
 
 
 def words_of(text: Column) -> Column:
@@ -46,14 +54,30 @@ def grams_of(words: Column) -> Column:
     return F.array_distinct(F.concat(words, pairs))
 
 
-def similarity(words: Column, templates: list[str]) -> Column:
-    """Largest share of a template's different words that the paragraph has."""
-    of = F.array(*[F.array_distinct(words_of(F.lit(t))) for t in templates])
-    return F.array_max(F.transform(of, lambda t: F.size(F.array_intersect(t, words)) / F.size(t)))
+def similarity(found: Column, templates: list[str], parts=lambda words: F.array_distinct(words)) -> Column:
+    """Largest share of a template's different words, or other ``parts``, that are among those ``found``."""
+    of = F.array(*[parts(words_of(F.lit(t))) for t in templates])
+    return F.array_max(F.transform(of, lambda t: F.size(F.array_intersect(t, found)) / F.size(t)))
 
 
-def paragraphs(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "content"))
+def pairs_of(words: Column) -> Column:
+    """The pairs of neighbours among ``grams_of(words)``."""
+    return F.filter(grams_of(words), lambda g: g.contains(" "))
+
+
+def possible_notices(docs: DataFrame, pattern: str) -> DataFrame:
+    """Each line that ``pattern`` (in lower case) or a declaration occurs in, by itself and with the lines after it.
+
+    A paragraph ends at a line without letters and digits.
+    """
+    lines = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.split("text", "\n").alias("lines"))
+    numbered = F.transform("lines", lambda line, i: F.struct(i.alias("paragraph"), line.alias("line")))
+    telling = F.filter(numbered, lambda x: F.lower(x.getField("line")).rlike(pattern) | x.getField("line").rlike(DECLARED))
+    following = lambda x: F.array_join(F.slice("lines", x.getField("paragraph") + 1, SPANS[-1]), "\n")
+    begun = lines.select("doc_id", "text_key", F.inline(F.transform(telling, lambda x: F.struct(x.getField("paragraph").alias("paragraph"), following(x).alias("rest")))))
+    wrapped = begun.withColumn("rest", F.split(F.get(F.split("rest", r"\n[^\p{L}\p{N}\n]*(?:\n|$)", 2), F.lit(0)), "\n"))
+    spans = F.filter(F.lit(SPANS), lambda n: (n == 1) | (F.size("rest") > n / 2))
+    return wrapped.withColumn("n_lines", F.explode(spans)).withColumn("content", F.array_join(F.slice("rest", F.lit(1), F.col("n_lines")), "\n")).drop("rest")
 
 
 def training_rows(docs: DataFrame) -> DataFrame:
@@ -62,7 +86,7 @@ def training_rows(docs: DataFrame) -> DataFrame:
     known = spark.createDataFrame([(f, t) for f, ts in TEMPLATES.items() for t in ts], "family string, content string")
     dropped = F.filter("words", lambda w: (F.col("variant") == 0) | (F.pmod(F.xxhash64(w, "variant"), F.lit(10)) > 0))
     variants = known.withColumn("words", words_of(F.col("content"))).withColumn("variant", F.explode(F.sequence(F.lit(0), F.lit(VARIANTS - 1)))).select("family", dropped.alias("words"))
-    lines = paragraphs(docs.where(F.col("text").isNotNull())).where(F.length("content").between(1, 2000)).select("content")
+    lines = docs.select(F.explode(F.split("text", "\n")).alias("content")).where(F.length("content").between(1, 2000))
     sample = lines.orderBy(F.xxhash64("content"), "content").limit(BACKGROUND).withColumn("words", words_of(F.col("content")))
     other = sample.where(similarity(F.col("words"), [t for ts in TEMPLATES.values() for t in ts]) < 0.5).select(F.lit(UNKNOWN).alias("family"), "words")
     return variants.union(other).select("family", grams_of(F.col("words")).alias("grams"))
@@ -81,32 +105,72 @@ def fit_weights(rows: DataFrame) -> tuple[list[str], list[float], dict[str, list
     return families, [*model.interceptVector.toArray().tolist(), *short], weights
 
 
-def license_notices(docs: DataFrame) -> DataFrame:
-    """Licence notices in ``docs`` (``doc_id``, ``text``): one row per paragraph (line) that is one.
+def class_scores(grams: Column, weights: Column, intercepts: list[float]) -> Column:
+    """The intercepts plus the weights of all n-grams that have any."""
+    add = lambda sums, g: F.when(weights.getItem(g).isNull(), sums).otherwise(F.zip_with(sums, weights.getItem(g), lambda x, y: x + y))
+    return F.aggregate(grams, F.lit(intercepts), add)
+
+
+def probability(scores: Column, of: Column, temperature: float) -> Column:
+    """Probability of the class with score ``of``."""
+    return 1 / F.aggregate(scores, F.lit(0.0), lambda total, x: total + F.exp((x - of) / temperature))
 
-    Gives ``doc_id``, ``paragraph`` (its number), ``family``, ``probability``,
-    ``similarity`` to the family's nearest template, and ``content``.
-    Paragraphs that look like a licence but like no template are of family
-    ``unknown``. Null and empty texts have no notices. Rows that repeat an id
-    each give theirs. Other columns are not read.
+
+def calibrated_temperature(rows: DataFrame, scores: Column, families: list[str]) -> float:
+    """The temperature that makes the right classes of held-out rows likeliest."""
+    own = F.element_at("scores", F.array_position(F.lit(families), F.col("family")).cast("int"))
+    loss = [F.avg(-F.log(F.greatest(probability(F.col("scores"), own, t), F.lit(1e-12)))).alias(str(k)) for k, t in enumerate(TEMPERATURES)]
+    losses = rows.withColumn("scores", scores).agg(*loss).first()
+    return TEMPERATURES[min(range(len(TEMPERATURES)), key=lambda k: (losses[k] is None, losses[k] or 0.0))]
+
+
+def license_notices(docs: DataFrame) -> DataFrame:
+    """Licence notices in ``docs`` (``doc_id``, ``text``), each with the line on which it begins.
+
+    Gives ``doc_id``, ``paragraph`` (number of the line), ``family``,
+    ``probability``, ``similarity`` to the family's nearest template,
+    ``n_lines`` and ``content``. A notice may be wrapped over up to eight
+    lines of a paragraph. One that declares a licence of no known family by name is of
+    family ``unknown``. Null and empty texts have no notices, and an empty
+    table gives none. Rows that repeat both id and text count once. Other
+    columns are not read.
     """
-    families, intercepts, weights = fit_weights(stored(training_rows(docs), "licence_rows"))
-    # Evidence for a licence family; all other paragraphs keep the scores of the intercepts.
+    rows = stored(training_rows(docs), "licence_rows")
+    held_out = F.pmod(F.xxhash64("grams"), F.lit(HELD_OUT)) == 0
+    families, intercepts, weights = fit_weights(rows.where(~held_out))
+    table = F.create_map(*[F.lit(x) for g, row in weights.items() for x in (g, row)])
+    temperature = calibrated_temperature(rows.where(held_out).withColumn("weights", table), class_scores(F.col("grams"), F.col("weights"), intercepts), families)
+
+    # Evidence for a licence family; all other lines keep the scores of the intercepts.
     telling = sorted(g for g, row in weights.items() if max(row[:-1]) > max(0.0, row[-1]))
     pattern = r"(?<![\p{L}\p{N}])(?:" + "|".join(g.replace(" ", r"[^\p{L}\p{N}]+") for g in telling) + r")(?![\p{L}\p{N}])"
-    found = paragraphs(docs).where(F.lower("content").rlike(pattern)).withColumn("words", words_of(F.col("content")))
-    scored = found.withColumn("grams", grams_of(F.col("words")))
-    table = F.create_map(*[F.lit(x) for g, row in weights.items() for x in (g, row)])
-    total = F.aggregate("grams", F.lit(intercepts), lambda sums, g: F.when(F.col("weights").getItem(g).isNull(), sums).otherwise(F.zip_with(sums, F.col("weights").getItem(g), lambda x, y: x + y)))
-    scored = scored.withColumn("weights", table).withColumn("scores", total)
+    found = possible_notices(docs, pattern).withColumn("words", words_of(F.col("content"))).withColumn("grams", grams_of(F.col("words")))
+    scored = found.withColumn("weights", table).withColumn("scores", class_scores(F.col("grams"), F.col("weights"), intercepts))
     best = F.array_max("scores")
-    scored = scored.withColumn("guess", F.array_position("scores", best).cast("int")).withColumn("probability", 1 / F.aggregate("scores", F.lit(0.0), lambda s, x: s + F.exp(x - F.array_max("scores"))))
-    near = F.element_at(F.array(*[similarity(F.col("words"), TEMPLATES[f]) for f in families[:-1]], F.lit(0.0)), F.col("guess"))
-    named = scored.withColumn("similarity", near).where(F.col("guess") < len(families))
-    sure = (F.col("probability") >= LEAST_PROBABILITY) & (F.col("similarity") >= LEAST_SIMILARITY)
-    return named.where(sure | (F.arrays_overlap("words", F.lit(["license", "licensed", "licence", "licenced"])))).select(
-        "doc_id", "paragraph", F.when(sure, F.element_at(F.lit(families), F.col("guess"))).otherwise(UNKNOWN).alias("family"), "probability", "similarity", "content"
-    )
+    scored = scored.withColumn("guess", F.array_position("scores", best).cast("int")).withColumn("probability", probability(F.col("scores"), best, temperature))
+
+    # Many lines hold most words of a short template by chance, so wrapped notices need its pairs of neighbours.
+    near = lambda *how: F.element_at(F.array(*[similarity(*how[:1], TEMPLATES[f], *how[1:]) for f in families[:-1]], F.lit(0.0)), F.col("guess"))
+    scored = scored.withColumn("similarity", F.when(F.col("n_lines") == 1, near(F.col("words"))).otherwise(near(F.col("grams"), pairs_of)))
+    sure = (F.col("guess") < len(families)) & (F.col("probability") >= LEAST_PROBABILITY) & (F.col("similarity") >= LEAST_SIMILARITY)
+    named = F.col("content").rlike(r"^[^\n]*" + NAMED)
+    judged = scored.withColumn("family", F.when(sure, F.element_at(F.lit(families), F.col("guess"))).when(named, F.lit(UNKNOWN))).where("family is not null")
+
+    # The fewest lines that settle the family tell where a notice ends.
+    notice = F.struct("family", "probability", "similarity", "n_lines", "content")
+    order = F.struct(F.col("family") == UNKNOWN, F.col("n_lines"))
+    notices = judged.groupBy("doc_id", "text_key", "paragraph").agg(F.min_by(notice, order).alias("notice")).select("doc_id", "text_key", "paragraph", "notice.*")
+    # A wrapped notice gives way to a better one that begins within its lines, and the other way round.
+    place = Window.partitionBy("doc_id", "text_key", "family").orderBy("paragraph").rangeBetween(1 - SPANS[-1], SPANS[-1] - 1)
+    others = F.collect_list(F.struct("paragraph", "n_lines", "similarity")).over(place)
+    start, own = F.col("paragraph"), F.col("similarity")
+
+    def better(other: Column) -> Column:
+        begins, likeness = other.getField("paragraph"), other.getField("similarity")
+        within = (begins > start) & (begins < start + F.col("n_lines")) & (likeness >= own)
+        return within | (begins < start) & (begins + other.getField("n_lines") > start) & (likeness > own)
+
+    return notices.withColumn("others", others).where(~F.exists("others", better)).drop("text_key", "others")
 
 
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:

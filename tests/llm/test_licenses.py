@@ -22,7 +22,30 @@ def test_finds_families(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, family string").repartition(3)
     got = {(r.doc_id, r.paragraph, r.family) for r in license_notices(docs).collect()}
     assert want | {(None, 0, "MIT")} == {g for g in got if g[2] != UNKNOWN}
-    assert {g[0] for g in got if g[2] == UNKNOWN} <= {202}
+    assert {g[0] for g in got if g[2] == UNKNOWN} == {202}
+
+
+WRAPPED = {
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell""",
+    "BSD": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are
+met:""",
+    "GPL": """ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or""",
+    "unknown": "The work was released under the EUPL. It may be used widely.",
+}
+
+
+def test_wrapped_and_unfamiliar_notices(spark):
+    rows = [(k, f"The river was wide.\nIt ran slowly.\n\n{text}\n\nA bridge was\nreleased under it.") for k, text in enumerate(WRAPPED.values())]
+    rows.append((9, "A bird was released under a bridge.\nHe lost his driving licence."))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r.doc_id, r.paragraph, r.family) for r in license_notices(docs).collect())
+    assert got == [(k, 3, family) for k, family in enumerate(WRAPPED)]
 
 
 def test_empty_table(spark):
