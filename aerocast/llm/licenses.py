@@ -1,13 +1,15 @@
 """Licence scan: a sparse word n-gram classifier of paragraphs, confirmed by comparison with templates.
 
-Everything runs as DataFrame expressions. The classifier is a lasso logistic
-regression, so few n-grams carry weight; a paragraph with none of their words
-has the score of the intercepts, which is the unknown class, and is left out
-before anything is computed for it.
+Everything runs as DataFrame expressions. Only lines with a few neighbouring
+words of a template, or with words that declare a licence, are scored. The
+classifier is a lasso logistic regression, so few n-grams carry weight.
 """
 
 from __future__ import annotations
 
+import re
+from itertools import groupby
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -65,14 +67,23 @@ def pairs_of(words: Column) -> Column:
     return F.filter(grams_of(words), lambda g: g.contains(" "))
 
 
-def possible_notices(docs: DataFrame, pattern: str) -> DataFrame:
-    """Each line that ``pattern`` (in lower case) or a declaration occurs in, by itself and with the lines after it.
+def template_words() -> str:
+    """A pattern of any three neighbouring words of a template, in lower case."""
+    texts = [re.findall(r"\w+", t.lower()) for ts in TEMPLATES.values() for t in ts]
+    triples = sorted({"[^a-z0-9]+".join(words) for t in texts for words in zip(t, t[1:], t[2:])})
+    # Grouped by their first character, so that few alternatives are tried at each word.
+    groups = [f"{first}(?:{'|'.join(t[1:] for t in same)})" for first, same in groupby(triples, lambda t: t[0])]
+    return r"\b(?:" + "|".join(groups) + r")\b"
+
+
+def possible_notices(docs: DataFrame) -> DataFrame:
+    """Each line with three neighbouring words of a template or a declaration, by itself and with the lines after it.
 
     A paragraph ends at a line without letters and digits.
     """
     lines = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.split("text", "\n").alias("lines"))
     numbered = F.transform("lines", lambda line, i: F.struct(i.alias("paragraph"), line.alias("line")))
-    telling = F.filter(numbered, lambda x: F.lower(x.getField("line")).rlike(pattern) | x.getField("line").rlike(DECLARED))
+    telling = F.filter(numbered, lambda x: F.lower(x.getField("line")).rlike(template_words()) | x.getField("line").rlike(DECLARED))
     following = lambda x: F.array_join(F.slice("lines", x.getField("paragraph") + 1, SPANS[-1]), "\n")
     begun = lines.select("doc_id", "text_key", F.inline(F.transform(telling, lambda x: F.struct(x.getField("paragraph").alias("paragraph"), following(x).alias("rest")))))
     wrapped = begun.withColumn("rest", F.split(F.get(F.split("rest", r"\n[^\p{L}\p{N}\n]*(?:\n|$)", 2), F.lit(0)), "\n"))
@@ -141,10 +152,7 @@ def license_notices(docs: DataFrame) -> DataFrame:
     table = F.create_map(*[F.lit(x) for g, row in weights.items() for x in (g, row)])
     temperature = calibrated_temperature(rows.where(held_out).withColumn("weights", table), class_scores(F.col("grams"), F.col("weights"), intercepts), families)
 
-    # Evidence for a licence family; all other lines keep the scores of the intercepts.
-    telling = sorted(g for g, row in weights.items() if max(row[:-1]) > max(0.0, row[-1]))
-    pattern = r"(?<![\p{L}\p{N}])(?:" + "|".join(g.replace(" ", r"[^\p{L}\p{N}]+") for g in telling) + r")(?![\p{L}\p{N}])"
-    found = possible_notices(docs, pattern).withColumn("words", words_of(F.col("content"))).withColumn("grams", grams_of(F.col("words")))
+    found = possible_notices(docs).withColumn("words", words_of(F.col("content"))).withColumn("grams", grams_of(F.col("words")))
     scored = found.withColumn("weights", table).withColumn("scores", class_scores(F.col("grams"), F.col("weights"), intercepts))
     best = F.array_max("scores")
     scored = scored.withColumn("guess", F.array_position("scores", best).cast("int")).withColumn("probability", probability(F.col("scores"), best, temperature))
