@@ -27,7 +27,7 @@ from aerocast.plans.storage import write_raw_zone
 from aerocast.session import fresh_path, prepare
 from aerocast.sources.tables import Tables
 from aerocast.sources.zones import overwrite_partitions, zone_path
-from aerocast.streaming.common import batch_outputs, last_watermark_ms, read_output, run_to_end, table_stream
+from aerocast.streaming.common import batch_outputs, landed_stream, last_watermark_ms, read_output, run_to_end
 from aerocast.streaming.intake import gate_batch, intake_batch, routed_requests
 from aerocast.streaming.stages import accepted_on, forecast_batch, ingest_batch
 from aerocast.streaming.status import request_status_stream, status_batch
@@ -40,10 +40,8 @@ def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def _source(spark, source, table):
-    """A stream DataFrame as given, or the table's file of the data folder ``source``."""
-    if isinstance(source, DataFrame):
-        return source
-    return table_stream(spark, source, table, pattern=f"{table}.parquet")
+    """A stream DataFrame as given, or the table of the data folder ``source``."""
+    return source if isinstance(source, DataFrame) else landed_stream(spark, source, table)
 
 
 def intake_job(spark, source, locations, sink, checkpoint):

@@ -13,7 +13,7 @@ from aerocast.plans import streams
 from aerocast.sources.schemas import TABLES
 from aerocast.sources.tables import Tables
 from aerocast.streaming.broker import broker_intake
-from aerocast.streaming.common import table_stream
+from aerocast.streaming.common import landed_stream, run_to_end, table_stream
 from tests import builders as B
 
 UTC = dt.timezone.utc
@@ -118,3 +118,13 @@ def test_broker_records_are_stored_once_and_offsets_add_up(spark, tmp_path):
         assert {(r.topic, r.partition, r.records, r.accepted, r.wrong_status, r.unreadable, r.next_offset) for r in got.collect()} == expected
     assert sorted(spark.read.parquet(f"{sink}/messages").toPandas()["request_id"].dropna()) == [1, 1, 2]
     assert spark.read.parquet(f"{sink}/quarantine").where("kind = 'unreadable'").count() == 3
+
+
+def test_a_table_is_streamed_from_one_file_or_a_folder_of_files(spark, tables, tmp_path):
+    (part,) = (tmp_path / "data" / "requests.parquet").glob("*.parquet")
+    (tmp_path / "one").mkdir()
+    (tmp_path / "one" / "requests.parquet").write_bytes(part.read_bytes())
+    for folder in ("data", "one"):
+        rows = landed_stream(spark, str(tmp_path / folder), "requests")
+        run_to_end(rows.writeStream.format("parquet").option("path", str(tmp_path / "out" / folder)), str(tmp_path / "ckpt" / folder), folder)
+        assert spark.read.parquet(str(tmp_path / "out" / folder)).count() == 3
