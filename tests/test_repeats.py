@@ -128,3 +128,13 @@ def test_a_table_is_streamed_from_one_file_or_a_folder_of_files(spark, tables, t
         rows = landed_stream(spark, str(tmp_path / folder), "requests")
         run_to_end(rows.writeStream.format("parquet").option("path", str(tmp_path / "out" / folder)), str(tmp_path / "ckpt" / folder), folder)
         assert spark.read.parquet(str(tmp_path / "out" / folder)).count() == 3
+
+
+@pytest.mark.parametrize("job, rows", [
+    ("stream_cache_gate", 3),
+])
+def test_jobs_stream_tables_kept_as_folders(spark, tables, job, rows):
+    B.write_tables(spark, tables.root, {"status_messages": [
+        message(1, "starter", 1), message(2, "starter", 2), message(3, "data_status", 1, 0.001), message(4, "starter", 1, 1.0), message(5, "data_status", 1, 1.0),
+    ]})
+    assert getattr(streams, job)(spark, tables.root).count() == rows
