@@ -133,6 +133,7 @@ def test_a_table_is_streamed_from_one_file_or_a_folder_of_files(spark, tables, t
 @pytest.mark.parametrize("job, rows", [
     ("stream_cache_gate", 3),
     ("stream_forecast", 1),
+    ("stream_ingest", 2),
 ])
 def test_jobs_stream_tables_kept_as_folders(spark, tables, job, rows):
     B.write_tables(spark, tables.root, {"status_messages": [
