@@ -136,6 +136,7 @@ def test_a_table_is_streamed_from_one_file_or_a_folder_of_files(spark, tables, t
     ("stream_ingest", 2),
     ("stream_request_intake", 3),
     ("stream_request_status", 2),
+    ("stream_request_volume", 2),
 ])
 def test_jobs_stream_tables_kept_as_folders(spark, tables, job, rows):
     B.write_tables(spark, tables.root, {"status_messages": [
