@@ -83,6 +83,28 @@ def horizon_hours(hours: Column, h0: Column) -> Column:
     return F.filter(hours, lambda h: h.getField("hour_ts").between(h0, hi))
 
 
+def bulletin_horizon(h0: str, localita: Column | str = "localita") -> Column:
+    """Hours with ``h0 <= hour_ts <= h0 + 96h``, in bulletin order: hour_ts, precip, prob_prec, wind.
+
+    ``h0`` names a column. Only hours inside the horizon have their wind read.
+    """
+    hi = add_hours(h0, HORIZON_HOURS)
+
+    def inside(day):
+        hours = F.filter(day.getField("hours"), lambda h: _hour_ts(day, h).between(F.col(h0), hi))
+        return F.transform(
+            hours,
+            lambda h: F.struct(
+                _hour_ts(day, h).alias("hour_ts"),
+                h.getField("precipitazioni").alias("precip"),
+                h.getField("probabilita_prec").alias("prob_prec"),
+                parse_point_decimal(h.getField("vento").getField("intensita")).alias("wind"),
+            ),
+        )
+
+    return F.flatten(F.transform(_days(localita), inside))
+
+
 def bad_bulletin_hour(h: Column) -> Column:
     """An hour that makes the bulletin unusable: hour outside 0..23, no wind, unreadable wind."""
     ora_ok = F.coalesce(h.getField("ora").between(0, 23), F.lit(False))

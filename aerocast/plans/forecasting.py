@@ -27,7 +27,7 @@ from aerocast.operators.traffic import (
     usable_traffic_documents,
     weekly_outlook,
 )
-from aerocast.operators.weather import bulletin_hours, horizon_hours
+from aerocast.operators.weather import bulletin_horizon
 from aerocast.functions.time import add_hours, floor_hour, parse_stamp
 from aerocast.session import prepare
 from aerocast.sources.tables import Tables
@@ -167,14 +167,14 @@ def live_vs_profile_deviation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _first_weather_hours(spark: SparkSession, root: str) -> DataFrame:
-    """Kept horizon hours of each request's first bulletin (every request in the bulletins)."""
+    """Kept horizon hours of each request's first bulletin (every request in the bulletins).
+
+    Bulletins are cut to the horizon where they are read, so that only kept hours are shuffled.
+    """
     prepare(spark)
-    first = first_documents(Tables(spark, root).weather_docs)
-    return first.select(
-        "request_id",
-        "id_location",
-        horizon_hours(bulletin_hours("localita"), floor_hour(parse_stamp("request_time"))).alias("kept"),
-    )
+    docs = Tables(spark, root).weather_docs.withColumn("h0", floor_hour(parse_stamp("request_time")))
+    kept = docs.select("request_id", "doc_id", "landed_at", bulletin_horizon("h0").alias("kept"))
+    return first_documents(kept).select("request_id", "kept")
 
 
 def horizon_filter(spark: SparkSession, root: str) -> DataFrame:
@@ -196,7 +196,7 @@ def forecast_nest(spark: SparkSession, root: str) -> DataFrame:
     packed = F.transform(
         "kept",
         lambda h: F.struct(
-            h.getField("hour_text").alias("datetime"),
+            F.date_format(h.getField("hour_ts"), "yyyy-MM-dd:HH").alias("datetime"),
             h.getField("precip").alias("precipitazioni"),
             h.getField("prob_prec").alias("prob_prec"),
             h.getField("wind").alias("wind"),
@@ -228,17 +228,20 @@ def feature_align_positional(spark: SparkSession, root: str) -> DataFrame:
 def feature_align_datetime(spark: SparkSession, root: str) -> DataFrame:
     """Traffic outlook and bulletin hours paired by the hour itself.
 
-    Requests are joined while they are one row each; an hour's place in the outlook follows from its distance to the request hour.
+    Requests are joined and paired while they are one row each; an hour's place in the outlook follows from its distance to the request hour.
     """
-    weather = _first_weather_hours(spark, root).select("request_id", "kept")
-    rows = _outlooks(spark, root).join(weather, "request_id").select("request_id", "h0", "traffic", F.explode("kept").alias("h"))
-    pos = F.timestamp_diff("HOUR", F.col("h0"), F.col("h.hour_ts")).cast("int")
-    return rows.where(pos.between(0, F.size("traffic") - 1)).select(
-        "request_id",
-        F.col("h.hour_ts").alias("hour_ts"),
-        F.get("traffic", pos).alias("traffic"),
-        F.col("h.precip").alias("precip"),
-        F.col("h.prob_prec").alias("prob_prec"),
-        F.col("h.wind").alias("wind"),
+    pos = lambda h: F.timestamp_diff("HOUR", F.col("h0"), h.getField("hour_ts")).cast("int")
+    covered = F.filter("kept", lambda h: pos(h).between(0, F.size("traffic") - 1))
+    pairs = F.transform(
+        covered,
+        lambda h: F.struct(
+            h.getField("hour_ts").alias("hour_ts"),
+            F.get("traffic", pos(h)).alias("traffic"),
+            h.getField("precip").alias("precip"),
+            h.getField("prob_prec").alias("prob_prec"),
+            h.getField("wind").alias("wind"),
+        ),
     )
-
+    rows = _outlooks(spark, root).join(_first_weather_hours(spark, root), "request_id")
+    # Without "outer" the pairs are built once more, to leave out empty lists.
+    return rows.select("request_id", F.inline_outer(pairs)).where("hour_ts is not null")
