@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,10 +36,11 @@ def test_hours_outside_the_horizon_are_dropped_before_their_values_are_read(spar
 
 @pytest.mark.parametrize("job, rows", [
     ("horizon_filter", 96),
+    ("feature_align_datetime", 96),
 ])
 def test_whole_bulletins_are_not_shuffled(spark, root, job, rows):
     result = getattr(forecasting, job)(spark, root)
     assert result.count() == rows
     plan = result._jdf.queryExecution().optimizedPlan().toString()
     # The bulletin is read below the choice of each request's first document only.
-    assert not re.search(r"localita#", plan[: plan.rindex("Window [row_number()")])
+    assert "previsione_giorno" not in plan[: plan.rindex("Window [row_number()")]
