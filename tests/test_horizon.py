@@ -37,6 +37,7 @@ def test_hours_outside_the_horizon_are_dropped_before_their_values_are_read(spar
 @pytest.mark.parametrize("job, rows", [
     ("horizon_filter", 96),
     ("feature_align_datetime", 96),
+    ("forecast_nest", 3),
 ])
 def test_whole_bulletins_are_not_shuffled(spark, root, job, rows):
     result = getattr(forecasting, job)(spark, root)
