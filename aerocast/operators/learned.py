@@ -9,6 +9,8 @@ products per lead time, so the fit itself is small whatever the history.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,24 +74,27 @@ def observed_days(observed: DataFrame) -> DataFrame:
     return observed.groupBy("id_location", F.to_date("obs_hour").alias("day")).agg(hours)
 
 
-def with_observed(rows: DataFrame, days: DataFrame) -> DataFrame:
-    """A row for each ``lead`` (1 to ``LEADS`` hours after ``h0``) whose AQI was ``observed``.
+def with_observed(rows: DataFrame, days: DataFrame, values: Callable[[Column], list[Column]]) -> DataFrame:
+    """``lead``, ``observed`` and ``values`` of each lead time (1 to ``LEADS`` hours after ``h0``) whose AQI was observed.
 
     Rows meet whole days, so the join moves up to six rows for each instead of
-    one for each hour.
+    one for each hour. Values are taken there too, so that the arrays of a row
+    are not repeated for each hour.
     """
     span = F.sequence(F.to_date(add_hours("h0", 1)), F.to_date(add_hours("h0", LEADS)))
-    met = rows.withColumn("day", F.explode(span)).join(days, ["id_location", "day"]).drop("day")
-    pairs = met.select(*rows.columns, F.inline("observed").alias("obs_hour", "observed"))
-    lead = F.timestamp_diff("HOUR", F.col("h0"), F.col("obs_hour")).cast("int")
-    return pairs.withColumn("lead", lead).drop("obs_hour").where(F.col("lead").between(1, LEADS))
+    met = rows.withColumn("day", F.explode(span)).join(days, ["id_location", "day"])
+    lead = lambda o: F.timestamp_diff("HOUR", F.col("h0"), o.getField("obs_hour")).cast("int")
+    hours = F.filter("observed", lambda o: lead(o).between(1, LEADS))
+    pairs = F.transform(hours, lambda o: F.struct(lead(o).alias("lead"), o.getField("aqi").alias("observed"), *values(lead(o))))
+    # Without "outer" the pairs are built once more, to leave out empty lists.
+    return met.select(F.inline_outer(pairs)).where("lead is not null")
 
 
 def fit_weights(features: DataFrame, days: DataFrame, traffic: list[float]) -> list[list[float]]:
     """Least-squares weights of the features for each lead time."""
-    x = _inputs(F.col("lead"), traffic)
-    pairs = with_observed(features, days).select("lead", *[c.alias(f"x{i}") for i, c in enumerate(x)], F.col("observed").alias("y"))
-    names = [f"x{i}" for i in range(len(x))] + ["y"]
+    pairs = with_observed(features, days, lambda lead: [x.alias(f"x{i}") for i, x in enumerate(_inputs(lead, traffic))])
+    pairs = pairs.withColumnRenamed("observed", "y")
+    names = [c for c in pairs.columns if c not in ("lead", "y")] + ["y"]
     products = [(a, b) for i, a in enumerate(names) for b in names[i:]]
     sums = pairs.groupBy("lead").agg(*[F.sum(F.col(a) * F.col(b)).alias(f"{a}_{b}") for a, b in products])
     weights = [list(DEFAULT_WEIGHTS) for _ in range(LEADS)]
@@ -97,7 +102,7 @@ def fit_weights(features: DataFrame, days: DataFrame, traffic: list[float]) -> l
         gram = np.zeros((len(names), len(names)))
         for a, b in products:
             gram[names.index(a), names.index(b)] = gram[names.index(b), names.index(a)] = row[f"{a}_{b}"]
-        left = gram[:-1, :-1] + _RIDGE * row["x0_x0"] * np.eye(len(x))
+        left = gram[:-1, :-1] + _RIDGE * row["x0_x0"] * np.eye(len(names) - 1)
         weights[row.lead - 1] = np.linalg.solve(left, gram[:-1, -1]).tolist()
     return weights
 

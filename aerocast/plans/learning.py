@@ -50,10 +50,7 @@ def learned_forecast_backtest(spark: SparkSession, root: str, test_days: int = T
     rows = rows.withColumn("newest", F.coalesce("newest", F.get("live", F.lit(0)))).fillna(0.0, ["drift"])
     learned_forecast(rows, model.weights, model.traffic).drop("latest", "usual", "newest", "drift").write.mode("overwrite").parquet(f"{out}/forecasts")
 
-    pairs = with_observed(read_back(spark, f"{out}/forecasts"), observed_days(observed_hourly(t.air_docs)))
-    error = lambda forecast: F.avg(F.abs(forecast - F.col("observed")))
-    return pairs.groupBy("lead").agg(
-        F.count("*").alias("pairs"),
-        error(F.get("live", F.col("lead"))).alias("live_mae"),
-        error(F.get("learned", F.col("lead") - 1)).alias("learned_mae"),
-    )
+    values = lambda lead: [F.get("live", lead).alias("live"), F.get("learned", lead - 1).alias("learned")]
+    pairs = with_observed(read_back(spark, f"{out}/forecasts"), observed_days(observed_hourly(t.air_docs)), values)
+    error = lambda forecast: F.avg(F.abs(F.col(forecast) - F.col("observed")))
+    return pairs.groupBy("lead").agg(F.count("*").alias("pairs"), error("live").alias("live_mae"), error("learned").alias("learned_mae"))

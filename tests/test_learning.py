@@ -7,7 +7,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from aerocast.operators.learned import LEADS, air_features, fit_weights, learned_forecast, observed_days, typical_traffic
+from aerocast.operators.learned import LEADS, air_features, fit_weights, learned_forecast, observed_days, typical_traffic, with_observed
 from aerocast.plans import learning
 from aerocast.sources.tables import Tables
 from aerocast.sources.zones import read_back, zone_path
@@ -65,3 +65,14 @@ def test_a_regular_day_is_learned_and_an_empty_past_repeats_the_latest(spark):
         row = learned_forecast(features, fit_weights(features, days, traffic), traffic).where("request_id = 3").first()
         hour = row.h0.hour
         assert all(abs(v - 10 * ((hour + k) % 24)) < 0.5 for k, v in enumerate(row.learned, 1))
+
+
+def test_observed_hours_meet_the_values_of_their_lead_time(spark):
+    rows = spark.sql("SELECT 7L AS id_location, TIMESTAMP_NTZ '2023-06-21 22:00:00' AS h0, array(10, 11, 12, 13) AS forecast")
+    days = spark.sql("""
+        SELECT 7L AS id_location, d AS day, array(named_struct('obs_hour', h, 'aqi', 40.0D)) AS observed FROM VALUES
+          (DATE '2023-06-21', TIMESTAMP_NTZ '2023-06-21 23:00:00'), (DATE '2023-06-22', TIMESTAMP_NTZ '2023-06-22 01:00:00'),
+          (DATE '2023-06-25', TIMESTAMP_NTZ '2023-06-25 23:00:00') AS t(d, h)
+    """)
+    got = with_observed(rows, days, lambda lead: [F.get("forecast", lead).alias("forecast")])
+    assert sorted(map(tuple, got.collect())) == [(1, 40.0, 11), (3, 40.0, 13), (97, 40.0, None)]
