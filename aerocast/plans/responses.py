@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from aerocast.functions.arrays import length_or_zero
 from aerocast.functions.json import is_json_object
 from aerocast.functions.time import stamp_date
+from aerocast.session import fresh_path
 from aerocast.sources.landed import parse_bodies
-from aerocast.sources.zones import append_new
+from aerocast.sources.zones import append_new, read_back
 
 #: The column of each feed's documents that holds what the vendor sent.
 PAYLOAD = {"traffic": "request_data", "air": "data", "weather": "localita"}
@@ -45,12 +46,16 @@ def land_responses(responses: dict[str, DataFrame], raw: str, quarantine: str) -
 
     Accepted documents are added to ``<raw>/<feed>`` and refused texts with
     their reason to ``<quarantine>/<feed>``, both by request date. What is there
-    already, by ``doc_id``, is not added again.
+    already, by ``doc_id``, is not added again. Each text is parsed once: its
+    checked row is stored, and everything else reads that.
     """
     reports = []
     for feed, texts in responses.items():
-        dates = [row[0] for row in texts.select(stamp_date("request_time")).distinct().collect()]
         checked = check_responses(texts, feed).withColumn("request_date", stamp_date("request_time"))
+        path = fresh_path(texts.sparkSession, "responses", feed)
+        checked.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body"))).write.parquet(path)
+        checked = read_back(texts.sparkSession, path, checked.schema)
+        dates = [row[0] for row in checked.select("request_date").distinct().collect()]
         keys = ["doc_id", "request_id", "id_location"]
         append_new(checked.where("reason is null").drop("body", "reason", "entries"), f"{raw}/{feed}", "doc_id", "request_date", dates)
         refused = checked.where("reason is not null").select(*keys, "request_time", "landed_at", "reason", "body", "request_date")

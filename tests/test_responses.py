@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from aerocast.functions.json import is_json_object
 from aerocast.operators.messages import decode_messages
 from aerocast.plans.responses import land_responses
+from aerocast.sources.landed import parse_bodies
 from aerocast.sources.zones import append_new, read_partitions
 
 OBJECTS = ["{}", ' {"a": 1}\n', '{"a": [1, {"b": "]}"}]}']
@@ -68,3 +69,11 @@ def test_appends_read_only_the_dates_they_add(spark, tmp_path):
     assert read_partitions(spark, path, rows.schema, "day", [dt.date(2030, 1, 1)]) is None
     append_new(rows.where("doc_id < 20").union(spark.createDataFrame([(99, dt.date(2024, 3, 2))], rows.schema)), path, "doc_id", "day")
     assert spark.read.parquet(path).agg(F.count("*"), F.count_distinct("doc_id")).first()[:] == (91, 91)
+
+
+def test_a_response_is_parsed_once_for_all_its_fields(spark):
+    texts = spark.range(1).selectExpr("id AS doc_id", """concat('{"city_name": "', id, '", "data": []}') AS body""")
+    parsed = parse_bodies(texts, "air")
+    assert parsed.first().city_name == "0"
+    # Each parse names the session's time zone in the plan.
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("Some(UTC)") == 1
