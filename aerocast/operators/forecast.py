@@ -234,9 +234,10 @@ def weather_only_forecast(
 
 def forecast_rows(forecasts: DataFrame, column: str = "predictions", value: str = "aqi") -> DataFrame:
     """Long rows ``(request_id, step, valid_hour, <value>)`` from an array column."""
+    # Without "outer" every series is computed once more, to leave out empty ones.
     return forecasts.select(
-        "request_id", "h0", F.posexplode(column).alias("step", value)
-    ).select(
+        "request_id", "h0", F.posexplode_outer(column).alias("step", value)
+    ).where("step is not null").select(
         "request_id",
         F.col("step").cast("int").alias("step"),
         add_hours("h0", F.col("step").cast("int")).alias("valid_hour"),

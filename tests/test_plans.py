@@ -21,6 +21,13 @@ def test_forecast_runs_without_python_and_without_single_partition_exchange(spar
     assert "BroadcastExchange" in text
 
 
+def test_series_are_computed_once(spark, sf001):
+    for job in (forecasting.aqi_forecast_additive, forecasting.aqi_forecast):
+        text = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        lines = [line for line in text.splitlines() if "aggregate(" in line]
+        assert lines and not any("Filter" in line for line in lines)
+
+
 def test_first_documents_limit_before_the_shuffle(spark, sf001):
     text = plan(forecasting.computed_forecasts(spark, sf001))
     assert "WindowGroupLimit" in text and "Partial" in text
