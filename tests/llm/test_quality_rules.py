@@ -9,8 +9,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from aerocast.llm.language_model import BITS, CLASSES, ORDER, KneserNey, grams
-from aerocast.llm.quality_rules import STATISTICS, judged, passing_quality_rules, quality_verdicts
+from aerocast.llm.language_model import BITS, CLASSES, LONGEST, ORDER, KneserNey, grams, plain
+from aerocast.llm.quality_rules import STATISTICS, count_model, judged, passing_quality_rules, quality_verdicts, text_statistics
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 
@@ -77,3 +77,22 @@ def test_band_leaves_out_texts_two_ranges_away(spark):
     rows = [("en", (100, 500, 0, 0, 0, 1_000_000, b)) for b in bits]
     got = judged(spark.createDataFrame(rows, f"lang string, rules__ struct<{STATISTICS.replace(' ', ': ').replace(',: ', ', ')}>")).collect()
     assert sorted(r.rules__.bits for r in got if not r.kept__) == [1.5, 3.5]
+
+
+def test_model_grows_with_every_script(spark):
+    texts = ["река была длинной и холодной", "дом стоял у старой дороги", "the river was long", None, ""]
+    model = {r.code: r.bits for r in count_model(spark.createDataFrame([(t,) for t in texts], "text string")).collect()}
+    codes, count = np.unique(grams([plain(t.encode()) for t in texts if t], LONGEST)[0], return_counts=True)
+    assert sorted(model) == codes.tolist()
+    # The bits are those of the same model built in one piece.
+    whole = KneserNey(codes, count, LONGEST).bits(codes)
+    assert [model[c] for c in codes.tolist()] == pytest.approx(whole.tolist(), abs=1e-5)
+
+
+def test_model_in_several_passes(spark):
+    docs = spark.createDataFrame([(t,) for t in ["the river was long", "its water ran cold", "the river was long", None]], "text string")
+    model = count_model(docs)
+    once, often = ({bytes(r.digest__): tuple(r.rules__) for r in text_statistics(docs, model, most).collect()} for most in (1000, 20))
+    assert len(once) == 3 and once.keys() == often.keys()
+    for key, row in once.items():
+        assert often[key] == pytest.approx(row)
