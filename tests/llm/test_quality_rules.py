@@ -11,6 +11,7 @@ import pytest
 
 from aerocast.llm.language_model import BITS, CLASSES, LONGEST, ORDER, KneserNey, grams, plain
 from aerocast.llm.quality_rules import STATISTICS, count_model, judged, passing_quality_rules, quality_verdicts, text_statistics
+from corpus_pipeline import quality_rules
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 
@@ -96,3 +97,15 @@ def test_model_in_several_passes(spark):
     assert len(once) == 3 and once.keys() == often.keys()
     for key, row in once.items():
         assert often[key] == pytest.approx(row)
+
+
+def test_corpus_step_drops_noise_of_other_scripts(spark):
+    rng = random.Random(3)
+    words = "дом река вода камень дорога старый холодный длинный берег лес поле город".split()
+    good = [" ".join(rng.choice(words) for _ in range(rng.randrange(100, 300))) for _ in range(100)]
+    # Made-up noise: each letter becomes one of four others, always of the same UTF-8 lead byte.
+    noise = ["".join(chr((ord(c) & ~12) | rng.randrange(4) << 2) if c != " " else c for c in text) for text in good[:4]]
+    docs = spark.createDataFrame([(i, t, "ru") for i, t in enumerate(good + noise)] + [(0, good[0], "ru")], "doc_id long, text string, lang string")
+    kept = [r.doc_id for r in quality_rules(spark, docs, "").collect()]
+    assert max(kept) < len(good)
+    assert len(kept) > 0.8 * len(good) and kept.count(0) in (0, 2)
