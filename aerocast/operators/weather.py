@@ -83,26 +83,61 @@ def horizon_hours(hours: Column, h0: Column) -> Column:
     return F.filter(hours, lambda h: h.getField("hour_ts").between(h0, hi))
 
 
+def _horizon(h0: str, localita: Column | str, element) -> Column:
+    """``element(day, hour, step)`` of each hour with ``h0 <= hour_ts <= h0 + 96h``, in bulletin order.
+
+    ``step`` counts the hours from ``h0``. The distance to ``h0`` is taken once per day,
+    so that an hour is chosen by comparing whole numbers.
+    """
+    days = F.transform(
+        _days(localita),
+        lambda d: F.struct(
+            d.getField("data").alias("data"),
+            d.getField("day_ts").alias("day_ts"),
+            F.timestamp_diff("HOUR", F.col(h0), d.getField("day_ts")).cast("int").alias("step"),
+            d.getField("hours").alias("hours"),
+        ),
+    )
+
+    def inside(day):
+        step = lambda h: day.getField("step") + h.getField("ora")
+        hours = F.filter(day.getField("hours"), lambda h: h.getField("ora").between(0, 23) & step(h).between(0, HORIZON_HOURS))
+        return F.transform(hours, lambda h: element(day, h, step(h)))
+
+    return F.flatten(F.transform(days, inside))
+
+
+def _values(hour: Column) -> list[Column]:
+    return [
+        hour.getField("precipitazioni").alias("precip"),
+        hour.getField("probabilita_prec").alias("prob_prec"),
+        parse_point_decimal(hour.getField("vento").getField("intensita")).alias("wind"),
+    ]
+
+
 def bulletin_horizon(h0: str, localita: Column | str = "localita") -> Column:
     """Hours with ``h0 <= hour_ts <= h0 + 96h``, in bulletin order: hour_ts, precip, prob_prec, wind.
 
-    ``h0`` names a column. Only hours inside the horizon have their wind read.
+    ``h0`` names a column that holds full hours. Only hours inside the horizon have their wind read.
     """
-    hi = add_hours(h0, HORIZON_HOURS)
+    return _horizon(h0, localita, lambda d, h, step: F.struct(add_hours(d.getField("day_ts"), h.getField("ora")).alias("hour_ts"), *_values(h)))
 
-    def inside(day):
-        hours = F.filter(day.getField("hours"), lambda h: _hour_ts(day, h).between(F.col(h0), hi))
-        return F.transform(
-            hours,
-            lambda h: F.struct(
-                _hour_ts(day, h).alias("hour_ts"),
-                h.getField("precipitazioni").alias("precip"),
-                h.getField("probabilita_prec").alias("prob_prec"),
-                parse_point_decimal(h.getField("vento").getField("intensita")).alias("wind"),
-            ),
-        )
 
-    return F.flatten(F.transform(_days(localita), inside))
+def numbered_horizon(h0: str, localita: Column | str = "localita") -> Column:
+    """The hours of ``bulletin_horizon`` with ``step``, the hours from ``h0``, in front."""
+    return _horizon(h0, localita, lambda d, h, step: F.struct(step.alias("step"), add_hours(d.getField("day_ts"), h.getField("ora")).alias("hour_ts"), *_values(h)))
+
+
+def packed_horizon(h0: str, localita: Column | str = "localita") -> Column:
+    """The hours of ``bulletin_horizon`` in the stored shape: datetime (``'YYYY-MM-DD:HH'``), precipitazioni, prob_prec, wind."""
+    of_day = F.array(*[F.lit(f":{hour:02d}") for hour in range(24)])
+
+    def packed(day, hour, step):
+        precip, prob_prec, wind = _values(hour)
+        text = F.concat(F.substring(day.getField("data"), 1, 10), F.get(of_day, hour.getField("ora")))
+        return F.struct(text.alias("datetime"), precip.alias("precipitazioni"), prob_prec, wind)
+
+    return _horizon(h0, localita, packed)
 
 
 def bad_bulletin_hour(h: Column) -> Column:

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerocast.functions.arrays import length_or_zero
@@ -27,7 +27,7 @@ from aerocast.operators.traffic import (
     usable_traffic_documents,
     weekly_outlook,
 )
-from aerocast.operators.weather import bulletin_horizon
+from aerocast.operators.weather import HORIZON_HOURS, bulletin_horizon, numbered_horizon, packed_horizon
 from aerocast.functions.time import add_hours, floor_hour, parse_stamp
 from aerocast.session import prepare
 from aerocast.sources.tables import Tables
@@ -141,15 +141,15 @@ def _live_requests(spark: SparkSession, root: str) -> DataFrame:
     return _accepted(spark, root).select("request_id", "id_location", floor_hour("request_ts").alias("h0")).join(live, "request_id")
 
 
-def _outlooks(spark: SparkSession, root: str) -> DataFrame:
-    """One row per request with its 97 traffic levels in ``traffic``."""
+def _with_outlook(spark: SparkSession, root: str, requests: DataFrame) -> DataFrame:
+    """Rows of ``_live_requests`` with their 97 traffic levels in ``traffic``."""
     outlook = weekly_outlook(profile_cells(Tables(spark, root).traffic_profile))
-    return attach_traffic_series(_live_requests(spark, root), outlook, "h0", "live_level")
+    return attach_traffic_series(requests, outlook, "h0", "live_level")
 
 
 def traffic_outlook(spark: SparkSession, root: str) -> DataFrame:
     """Each request's 97-hour outlook: live level now, typical levels afterwards."""
-    rows = _outlooks(spark, root).select("request_id", "h0", F.posexplode("traffic").alias("pos", "traffic"))
+    rows = _with_outlook(spark, root, _live_requests(spark, root)).select("request_id", "h0", F.posexplode("traffic").alias("pos", "traffic"))
     return rows.select("request_id", "pos", add_hours("h0", "pos").alias("hour_ts"), "traffic")
 
 
@@ -166,15 +166,15 @@ def live_vs_profile_deviation(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _first_weather_hours(spark: SparkSession, root: str) -> DataFrame:
-    """Kept horizon hours of each request's first bulletin (every request in the bulletins).
+def _first_weather_hours(spark: SparkSession, root: str, horizon: Callable[[str], Column] = bulletin_horizon) -> DataFrame:
+    """Kept horizon hours of each request's first bulletin (every request in the bulletins), and its hour ``bulletin_h0``.
 
     Bulletins are cut to the horizon where they are read, so that only kept hours are shuffled.
     """
     prepare(spark)
-    docs = Tables(spark, root).weather_docs.withColumn("h0", floor_hour(parse_stamp("request_time")))
-    kept = docs.select("request_id", "doc_id", "landed_at", bulletin_horizon("h0").alias("kept"))
-    return first_documents(kept).select("request_id", "kept")
+    docs = Tables(spark, root).weather_docs.withColumn("bulletin_h0", floor_hour(parse_stamp("request_time")))
+    kept = docs.select("request_id", "doc_id", "landed_at", "bulletin_h0", horizon("bulletin_h0").alias("kept"))
+    return first_documents(kept).select("request_id", "bulletin_h0", "kept")
 
 
 def horizon_filter(spark: SparkSession, root: str) -> DataFrame:
@@ -192,19 +192,8 @@ def horizon_filter(spark: SparkSession, root: str) -> DataFrame:
 
 def forecast_nest(spark: SparkSession, root: str) -> DataFrame:
     """Each request's kept weather hours packed into one ordered array (the stored shape)."""
-    kept = _first_weather_hours(spark, root)
-    packed = F.transform(
-        "kept",
-        lambda h: F.struct(
-            F.date_format(h.getField("hour_ts"), "yyyy-MM-dd:HH").alias("datetime"),
-            h.getField("precip").alias("precipitazioni"),
-            h.getField("prob_prec").alias("prob_prec"),
-            h.getField("wind").alias("wind"),
-        ),
-    )
-    return kept.select(
-        "request_id", length_or_zero("kept").cast("int").alias("n_hours"), packed.alias("forecasts")
-    )
+    kept = _first_weather_hours(spark, root, packed_horizon)
+    return kept.select("request_id", length_or_zero("kept").cast("int").alias("n_hours"), F.col("kept").alias("forecasts"))
 
 
 def feature_align_positional(spark: SparkSession, root: str) -> DataFrame:
@@ -228,20 +217,22 @@ def feature_align_positional(spark: SparkSession, root: str) -> DataFrame:
 def feature_align_datetime(spark: SparkSession, root: str) -> DataFrame:
     """Traffic outlook and bulletin hours paired by the hour itself.
 
-    Requests are joined and paired while they are one row each; an hour's place in the outlook follows from its distance to the request hour.
+    Requests are joined and paired while they are one row each; an hour's place in the outlook follows from its distance to the request hour,
+    which is counted where bulletins are read and moved once per request.
     """
-    pos = lambda h: F.timestamp_diff("HOUR", F.col("h0"), h.getField("hour_ts")).cast("int")
-    covered = F.filter("kept", lambda h: pos(h).between(0, F.size("traffic") - 1))
+    place = lambda h: F.col("shift") + h.getField("step")
+    covered = F.filter("kept", lambda h: place(h).between(0, HORIZON_HOURS))
     pairs = F.transform(
         covered,
         lambda h: F.struct(
             h.getField("hour_ts").alias("hour_ts"),
-            F.get("traffic", pos(h)).alias("traffic"),
+            F.get("traffic", place(h)).alias("traffic"),
             h.getField("precip").alias("precip"),
             h.getField("prob_prec").alias("prob_prec"),
             h.getField("wind").alias("wind"),
         ),
     )
-    rows = _outlooks(spark, root).join(_first_weather_hours(spark, root), "request_id")
+    requests = _live_requests(spark, root).join(_first_weather_hours(spark, root, numbered_horizon), "request_id")
+    rows = _with_outlook(spark, root, requests).withColumn("shift", F.timestamp_diff("HOUR", "h0", "bulletin_h0").cast("int"))
     # Without "outer" the pairs are built once more, to leave out empty lists.
     return rows.select("request_id", F.inline_outer(pairs)).where("hour_ts is not null")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,3 +47,8 @@ def test_whole_bulletins_are_not_shuffled(spark, root, job, rows):
     plan = result._jdf.queryExecution().optimizedPlan().toString()
     # The bulletin is read below the choice of each request's first document only.
     assert "previsione_giorno" not in plan[: plan.rindex("Window [row_number()")]
+
+
+def test_hours_are_not_measured_again_once_bulletins_are_chosen(spark, root):
+    plan = forecasting.feature_align_datetime(spark, root)._jdf.queryExecution().optimizedPlan().toString()
+    assert "lambda" in plan and not re.search(r"timestampdiff\([^()]*lambda", plan[: plan.rindex("Window [row_number()")])
