@@ -52,3 +52,10 @@ def test_whole_bulletins_are_not_shuffled(spark, root, job, rows):
 def test_hours_are_not_measured_again_once_bulletins_are_chosen(spark, root):
     plan = forecasting.feature_align_datetime(spark, root)._jdf.queryExecution().optimizedPlan().toString()
     assert "lambda" in plan and not re.search(r"timestampdiff\([^()]*lambda", plan[: plan.rindex("Window [row_number()")])
+
+
+def test_packed_hours_take_their_text_from_the_day(spark, root):
+    packed = forecasting.forecast_nest(spark, root)
+    assert "date_format" not in packed._jdf.queryExecution().optimizedPlan().toString()
+    hours = {r.request_id: [h.datetime for h in r.forecasts] for r in packed.collect()}
+    assert hours[1][:2] == ["2023-06-21:06", "2023-06-21:07"] and hours[2] == []
