@@ -83,6 +83,13 @@ def horizon_hours(hours: Column, h0: Column) -> Column:
     return F.filter(hours, lambda h: h.getField("hour_ts").between(h0, hi))
 
 
+def horizon_days(h0: str, localita: Column | str = "localita") -> Column:
+    """The bulletin with those days only that may have hours within the horizon. Hours are not looked at, so this is cheap."""
+    loc = F.col(localita) if isinstance(localita, str) else localita
+    ahead = lambda d: F.date_diff(parse_date(d.getField("data")), F.to_date(h0))
+    return F.struct(F.filter(loc.getField("previsione_giorno"), lambda d: ahead(d).between(0, HORIZON_HOURS // 24)).alias("previsione_giorno"))
+
+
 def _horizon(h0: str, localita: Column | str, element) -> Column:
     """``element(day, hour, step)`` of each hour with ``h0 <= hour_ts <= h0 + 96h``, in bulletin order.
 

@@ -27,7 +27,7 @@ from aerocast.operators.traffic import (
     usable_traffic_documents,
     weekly_outlook,
 )
-from aerocast.operators.weather import HORIZON_HOURS, bulletin_horizon, numbered_horizon, packed_horizon
+from aerocast.operators.weather import HORIZON_HOURS, bulletin_horizon, horizon_days, numbered_horizon, packed_horizon
 from aerocast.functions.time import add_hours, floor_hour, parse_stamp
 from aerocast.session import prepare
 from aerocast.sources.tables import Tables
@@ -169,11 +169,13 @@ def live_vs_profile_deviation(spark: SparkSession, root: str) -> DataFrame:
 def _first_weather_hours(spark: SparkSession, root: str, horizon: Callable[[str], Column] = bulletin_horizon) -> DataFrame:
     """Kept horizon hours of each request's first bulletin (every request in the bulletins), and its hour ``bulletin_h0``.
 
-    Bulletins are cut to the horizon where they are read, so that only kept hours are shuffled.
+    Bulletins are cut to the days of the horizon where they are read. Their hours are read after the shuffle,
+    since a table with few files or row groups is scanned by few tasks.
     """
     prepare(spark)
     docs = Tables(spark, root).weather_docs.withColumn("bulletin_h0", floor_hour(parse_stamp("request_time")))
-    kept = docs.select("request_id", "doc_id", "landed_at", "bulletin_h0", horizon("bulletin_h0").alias("kept"))
+    days = docs.select("request_id", "doc_id", "landed_at", "bulletin_h0", horizon_days("bulletin_h0").alias("localita")).repartition("request_id")
+    kept = days.select("request_id", "doc_id", "landed_at", "bulletin_h0", horizon("bulletin_h0").alias("kept"))
     return first_documents(kept).select("request_id", "bulletin_h0", "kept")
 
 

@@ -49,6 +49,15 @@ def test_whole_bulletins_are_not_shuffled(spark, root, job, rows):
     assert "previsione_giorno" not in plan[: plan.rindex("Window [row_number()")]
 
 
+@pytest.mark.parametrize("job", ["horizon_filter", "feature_align_datetime", "forecast_nest"])
+def test_hours_are_read_after_rows_are_spread_over_tasks(spark, root, job):
+    plan = getattr(forecasting, job)(spark, root)._jdf.queryExecution().optimizedPlan().toString()
+    chosen = plan.rindex("Window [row_number()")
+    spread = plan.index("RepartitionByExpression", chosen)
+    # A table in one file with one row group is read by a single task.
+    assert "previsione_oraria" in plan[chosen:spread] and "previsione_oraria" not in plan[spread:]
+
+
 def test_hours_are_not_measured_again_once_bulletins_are_chosen(spark, root):
     plan = forecasting.feature_align_datetime(spark, root)._jdf.queryExecution().optimizedPlan().toString()
     assert "lambda" in plan and not re.search(r"timestampdiff\([^()]*lambda", plan[: plan.rindex("Window [row_number()")])
